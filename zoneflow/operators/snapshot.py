@@ -143,3 +143,23 @@ def minute_snapshots(activity: DataFrame, frame: DataFrame) -> DataFrame:
         event_offset("ev_start", F.col("hour")).alias("time_to_event_start"),
         event_offset("ev_end", F.col("hour")).alias("time_to_event_end"),
     )
+
+
+def sampled_zone_speed(members: DataFrame, frame: DataFrame, cap: int = 40) -> DataFrame:
+    """Mean zone speed per tick from at most ``cap`` members (lowest agent ids).
+
+    The cheaper variant of the snapshot speed: ``row_number() <= cap`` is
+    planned as a group limit, so a crowded zone-tick never keeps more than
+    ``cap`` rows.
+    """
+    w = Window.partitionBy("scenario_id", "zone_name", "minute").orderBy("agent_id")
+    sample = members.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= cap)
+    agg = sample.groupBy("scenario_id", "zone_name", "minute").agg(
+        F.count(F.lit(1)).cast("int").alias("sampled"),
+        F.sum("spd").alias("speed_sum"), F.count("spd").alias("speed_n"))
+    attrs = frame.select("scenario_id", "zone_name", "venue_type", "closing_hour")
+    hour = F.floor(F.col("minute") / 60)
+    mean_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).otherwise(F.lit(0.0))
+    return agg.join(attrs, ["scenario_id", "zone_name"]).select(
+        "scenario_id", "zone_name", "minute", "sampled",
+        round_half_even(F.least(mean_speed * speed_factor(hour), F.lit(SPEED_CAP)), 4).alias("avg_speed"))

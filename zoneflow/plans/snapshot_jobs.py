@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.operators import labelled, snapshot, spatial
+from zoneflow.operators import labelled, reports, snapshot, spatial
 from zoneflow.sources import pings as ping_source
 from zoneflow.sources import tables
 from zoneflow.sources import zones as zone_source
@@ -105,7 +105,7 @@ def labelled_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     written = spark.read.parquet(f"{out_dir}/labelled_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
                            F.concat(F.col("scenario_id"), F.lit("_hourly")))
-    from zoneflow.operators import reports
+
     write_table(reports.label_distribution(written), f"{out_dir}/reports/label_distribution", fmt="csv")
     write_table(reports.label_breakdown(written, inp.scenarios), f"{out_dir}/reports/label_breakdown", fmt="csv")
     write_table(reports.grid_completeness(written, inp.scenarios, inp.zones),
