@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every zoneflow job relies on: UTC for event time, adaptive query
 # execution for runtime re-planning (partition coalescing, skew-join split).
@@ -43,3 +44,19 @@ def shared_dir(spark: SparkSession) -> str:
             "(for example an object-store prefix) before running this job")
     spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage before iterative work.
+
+    With a shared checkpoint folder configured the rows are written there
+    (reliable checkpoint: survives executor loss, and later jobs plan a plain
+    scan).  Without one they are persisted in executor memory and disk.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        shared_dir(spark)
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
