@@ -17,6 +17,10 @@ from zoneflow.operators.sizing import broadcast_if_small
 PING_COLUMNS = ["scenario_id", "agent_id", "minute", "x", "y", "vx", "vy", "speed",
                 "desired_speed", "ts", "arrived_at"]
 PING_KEY = ["scenario_id", "agent_id", "minute"]
+# Rows of one agent stay together from the collapse on: every later
+# ping-level window or join is keyed by (scenario, [zone,] agent, ...), which
+# this partitioning already satisfies, so ping-sized data is shuffled once.
+AGENT_KEY = ["scenario_id", "agent_id"]
 LAST_MINUTE = 1439
 
 
@@ -41,7 +45,7 @@ def bad_reason(known: Column) -> Column:
 
 def with_bad_reason(pings: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Pings plus a ``bad_reason`` column (NULL when the row is good)."""
-    known = broadcast_if_small(scenarios.select("scenario_id", F.lit(True).alias("_known")).distinct())
+    known = broadcast_if_small(scenarios.select("scenario_id", F.lit(True).alias("_known")))
     return (pings.join(known, "scenario_id", "left")
             .withColumn("bad_reason", bad_reason(F.col("_known")))
             .drop("_known"))
@@ -50,15 +54,18 @@ def with_bad_reason(pings: DataFrame, scenarios: DataFrame) -> DataFrame:
 def collapse_repeats(good: DataFrame) -> DataFrame:
     """One row per (scenario_id, agent_id, minute), chosen by the keep-latest rule.
 
-    A hash aggregate with map-side partial aggregation: repeats are combined
-    before the shuffle, and the key includes the agent, so a busy scenario
-    spreads over many tasks.
+    The rows are hash-partitioned by (scenario, agent) once; the choice is
+    then made inside each partition, and the key columns come straight from
+    the grouping, so the partitioning survives for the per-agent windows
+    downstream.  The agent is in the key, so a scenario holding a third of
+    all rows still spreads over many tasks.
     """
+    rest = [c for c in PING_COLUMNS if c not in PING_KEY]
     order = F.struct(F.col("ts").alias("k_ts"), F.col("arrived_at").alias("k_arrived"),
                      (-F.col("x")).alias("k_x"), (-F.col("y")).alias("k_y"),
-                     F.struct(*[F.col(c) for c in PING_COLUMNS]).alias("row"))
-    kept = good.groupBy(*PING_KEY).agg(F.max(order).alias("_best"))
-    return kept.select(*[F.col("_best")["row"][c].alias(c) for c in PING_COLUMNS])
+                     F.struct(*[F.col(c) for c in rest]).alias("row"))
+    kept = good.repartition(*AGENT_KEY).groupBy(*PING_KEY).agg(F.max(order).alias("_best"))
+    return kept.select(*[F.col(c) if c in PING_KEY else F.col("_best")["row"][c].alias(c) for c in PING_COLUMNS])
 
 
 def clean_pings(pings: DataFrame, scenarios: DataFrame) -> DataFrame:

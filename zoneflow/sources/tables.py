@@ -21,12 +21,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone catalogue; rows equal in (venue_id, zone_order) are copies."""
-    return read_table(spark, tables_dir, "zones").dropDuplicates(["venue_id", "zone_order"])
+    """Zone catalogue, one row per (venue_id, zone_order)."""
+    return read_table(spark, tables_dir, "zones")
 
 
 def exits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "exits").dropDuplicates(["venue_id", "exit_name"])
+    """Exit catalogue, one row per (venue_id, exit_name)."""
+    return read_table(spark, tables_dir, "exits")
 
 
 def scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Planned dwell per scenario and zone; rows equal in the key are copies."""
-    return read_table(spark, tables_dir, "zone_dwell").dropDuplicates(["scenario_id", "zone_name"])
+    """Planned dwell, one row per (scenario_id, zone_name)."""
+    return read_table(spark, tables_dir, "zone_dwell")
 
 
 def pings(spark: SparkSession, tables_dir: str) -> DataFrame:
