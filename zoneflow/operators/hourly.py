@@ -49,12 +49,14 @@ def clean_samples(trajectories: DataFrame, scen: DataFrame, zones: DataFrame) ->
     venue; samples outside every zone are dropped.
 
     The per-venue zone arrays are broadcast, so assigning zones is a map-side
-    step; only the de-duplication shuffles (by the full row).
+    step.  Samples are clustered by (scenario, agent) once: the
+    de-duplication and every later per-agent grouping reuse that layout.
     """
     keys = broadcast_if_small(scen.select("scenario_id", "venue_id"))
     arrays = broadcast_if_small(venue_zone_arrays(zones))
     s = (trajectories.join(keys, "scenario_id")
          .where(F.col("agent_id") != EMPTY_HOUR_AGENT)
+         .repartition("scenario_id", "agent_id")
          .dropDuplicates())
     located = s.join(arrays, "venue_id", "left").withColumn(
         "zone_name",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.operators.population import GATE_ORDERS
 from zoneflow.operators.sizing import broadcast_if_small
-from zoneflow.operators.spatial import LAST_TICK, with_venue
+from zoneflow.operators.spatial import with_venue
 from zoneflow.sources.zones import zone_edges
 
 
@@ -15,20 +15,23 @@ def zone_transitions(members: DataFrame, scenarios: DataFrame, zones: DataFrame)
     """Origin-destination counts of moves between zones from one tick to the next.
 
     A move at tick m pairs a zone the agent left at m (member at m-1, not at m)
-    with a zone it entered at m (member at m, not at m-1).  Both sides come
-    from one lag/lead pass and meet on (scenario, agent, tick).
+    with a zone it entered at m (member at m, not at m-1); a tick without any
+    membership breaks the chain.  The zones of each agent-tick are gathered
+    into one set and compared with the previous tick's set by a lag over
+    (scenario, agent): both steps run inside the partitioning the clean pings
+    already have, so only the final counts are shuffled.  The pairs of one
+    agent-tick are bounded by the few zones that contain one point.
     """
-    w = Window.partitionBy("scenario_id", "zone_name", "agent_id").orderBy("minute")
-    seq = members.select("scenario_id", "zone_name", "agent_id", "minute",
-                         F.lag("minute").over(w).alias("prev_m"), F.lead("minute").over(w).alias("next_m"))
-    entered = (seq.where((F.col("minute") >= 2)
-                         & (F.col("prev_m").isNull() | (F.col("prev_m") != F.col("minute") - 1)))
-               .select("scenario_id", "agent_id", "minute", F.col("zone_name").alias("to_zone")))
-    left = (seq.where((F.col("minute") < LAST_TICK)
-                      & (F.col("next_m").isNull() | (F.col("next_m") != F.col("minute") + 1)))
-            .select("scenario_id", "agent_id", (F.col("minute") + 1).alias("minute"),
-                    F.col("zone_name").alias("from_zone")))
-    moves = (left.join(entered, ["scenario_id", "agent_id", "minute"])
+    per_tick = members.groupBy("scenario_id", "agent_id", "minute").agg(
+        F.collect_set("zone_name").alias("zones"))
+    w = Window.partitionBy("scenario_id", "agent_id").orderBy("minute")
+    seq = per_tick.select("scenario_id", "minute", "zones",
+                          F.lag("minute").over(w).alias("prev_m"), F.lag("zones").over(w).alias("prev_zones"))
+    steps = seq.where((F.col("prev_m") == F.col("minute") - 1) & (F.col("minute") >= 2))
+    moves = (steps.select("scenario_id", "minute", "zones",
+                          F.explode(F.array_except("prev_zones", "zones")).alias("from_zone"), "prev_zones")
+             .select("scenario_id", "minute", "from_zone",
+                     F.explode(F.array_except("zones", "prev_zones")).alias("to_zone"))
              .groupBy("scenario_id", F.floor(F.col("minute") / 60).cast("int").alias("hour"),
                       "from_zone", "to_zone")
              .agg(F.count(F.lit(1)).alias("moves")))

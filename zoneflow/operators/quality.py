@@ -26,10 +26,12 @@ def ping_quality_report(pings: DataFrame, scenarios: DataFrame, tagged_clean: Da
     extra same-minute pings, late rows, agents, outside and speedless clean pings.
 
     Counting is hierarchical (distinct row -> agent-minute -> agent ->
-    scenario), so every distinct count is a plain count of a smaller table and
-    all shuffles are keyed by the agent.
+    scenario), so every distinct count is a plain count of a smaller table.
+    The feed is clustered by (scenario, agent) once; the three finer levels
+    all group by keys containing it and need no further exchange, and only
+    per-agent partial sums travel to the per-scenario total.
     """
-    flagged = with_bad_reason(pings, scenarios).withColumn(
+    flagged = with_bad_reason(pings, scenarios).repartition("scenario_id", "agent_id").withColumn(
         "late", delay_seconds() > F.lit(LATE_AFTER_S))
     rows = flagged.groupBy(*PING_COLUMNS).agg(
         F.count(F.lit(1)).alias("mult"),
