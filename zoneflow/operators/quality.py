@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zoneflow.functions.time import epoch_micros
 from zoneflow.sources.pings import PING_COLUMNS, with_bad_reason
 
 # A row counts as late when it reaches the feed more than this many seconds
@@ -17,8 +18,7 @@ QUANTILE_ACCURACY = 10_000
 
 def delay_seconds() -> Column:
     """arrived_at - ts in seconds (may be negative)."""
-    return (F.unix_micros(F.col("arrived_at").cast("timestamp"))
-            - F.unix_micros(F.col("ts").cast("timestamp"))) / F.lit(1e6)
+    return (epoch_micros(F.col("arrived_at")) - epoch_micros(F.col("ts"))) / F.lit(1e6)
 
 
 def ping_quality_report(pings: DataFrame, scenarios: DataFrame, tagged_clean: DataFrame) -> DataFrame:
