@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions.text import slug
 from zoneflow.operators import hourly, planning
+from zoneflow.operators.selection import canonical_order
 from zoneflow.sources import scenario_docs, tables
 from zoneflow.sources.sinks import write_per_scenario_csv, write_table
 
@@ -63,7 +64,8 @@ def hourly_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_table(feats, f"{out_dir}/hourly_features")
     written = spark.read.parquet(f"{out_dir}/hourly_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
-                           F.concat(F.col("scenario_id"), F.lit("_"), slug(F.col("scenario_name"))))
+                           F.concat(F.col("scenario_id"), F.lit("_"), slug(F.col("scenario_name"))),
+                           order=lambda d: canonical_order(d, "hourly"))
     write_table(written, f"{out_dir}/combined_csv", fmt="csv")
     write_table(hourly.dataset_summary(written), f"{out_dir}/reports/dataset_summary", fmt="csv")
     return written

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.operators import labelled, reports, snapshot, spatial
+from zoneflow.operators.selection import canonical_order
 from zoneflow.sources import pings as ping_source
 from zoneflow.sources import tables
 from zoneflow.sources import zones as zone_source
@@ -104,7 +105,8 @@ def labelled_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     write_table(feats, f"{out_dir}/labelled_features")
     written = spark.read.parquet(f"{out_dir}/labelled_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
-                           F.concat(F.col("scenario_id"), F.lit("_hourly")))
+                           F.concat(F.col("scenario_id"), F.lit("_hourly")),
+                           order=lambda d: canonical_order(d, "snapshot", inp.zones, inp.scenarios))
 
     write_table(reports.label_distribution(written), f"{out_dir}/reports/label_distribution", fmt="csv")
     write_table(reports.label_breakdown(written, inp.scenarios), f"{out_dir}/reports/label_breakdown", fmt="csv")

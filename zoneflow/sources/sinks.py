@@ -20,14 +20,17 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: st
     writer.save(path)
 
 
-def write_per_scenario_csv(df: DataFrame, path: str, file_stem: Column) -> None:
+def write_per_scenario_csv(df: DataFrame, path: str, file_stem: Column, order=None) -> None:
     """One headed CSV per scenario, in a folder named ``file=<stem>``.
 
     Rows of one scenario are few (zones x 24), so each scenario goes to a
     single task and yields one file; the stem column is not repeated inside.
+    ``order`` (a function of the DataFrame) sorts rows within each file.
     """
-    (df.withColumn("file", file_stem)
-     .repartition("file")
+    out = df.withColumn("file", file_stem).repartition("file")
+    if order is not None:
+        out = order(out)
+    (out
      .write.mode("overwrite").option("header", "true")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("file").csv(path))
