@@ -86,3 +86,42 @@ def zone_contains(zone, x: Column, y: Column) -> Column:
     in_box = ((x > zone("min_x")) & (x < zone("max_x"))
               & (y > zone("min_y")) & (y < zone("max_y")))
     return in_box & (zone("is_rect") | strictly_contains(zone("polygon"), x, y))
+
+
+def edge_columns(poly: Column, k: int) -> list[Column]:
+    """The polygon's edges as ``4 * k`` plain columns (ax_i, ay_i, bx_i, by_i).
+
+    Edge i joins vertex i to vertex i+1 (the last one closes the ring).
+    Polygons with fewer than ``k`` vertices are padded with the degenerate
+    edge (v0, v0), which never crosses a ray and lies on the boundary only
+    at v0, itself a vertex.  Built once on the zone side, these columns let
+    the per-point test run as plain arithmetic inside whole-stage codegen.
+    """
+    n = F.size(poly)
+    cols = []
+    for i in range(k):
+        a = F.when(F.lit(i) < n, F.element_at(poly, i + 1)).otherwise(F.element_at(poly, 1))
+        b = (F.when(F.lit(i + 1) < n, F.element_at(poly, i + 2))
+             .otherwise(F.element_at(poly, 1)))
+        cols += [a["x"].alias(f"ax{i}"), a["y"].alias(f"ay{i}"), b["x"].alias(f"bx{i}"), b["y"].alias(f"by{i}")]
+    return cols
+
+
+def strictly_contains_edges(edge, k: int, x: Column, y: Column) -> Column:
+    """Even-odd interior test over unrolled edges, boundary excluded.
+
+    ``edge(name)`` returns the column of one edge field (``ax0`` ... ``by{k-1}``).
+    Same arithmetic as :func:`strictly_contains`, without array functions.
+    """
+    crossings = F.lit(0)
+    on_boundary = F.lit(False)
+    for i in range(k):
+        ax, ay, bx, by = edge(f"ax{i}"), edge(f"ay{i}"), edge(f"bx{i}"), edge(f"by{i}")
+        straddles = (ay > y) != (by > y)
+        hit = straddles & (x < (bx - ax) * (y - ay) / F.when(straddles, by - ay).otherwise(F.lit(1.0)) + ax)
+        crossings = crossings + F.when(hit, F.lit(1)).otherwise(F.lit(0))
+        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
+        on_boundary = on_boundary | ((cross == 0)
+                                     & (x >= F.least(ax, bx)) & (x <= F.greatest(ax, bx))
+                                     & (y >= F.least(ay, by)) & (y <= F.greatest(ay, by)))
+    return (crossings % 2 == 1) & ~on_boundary

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.geometry import zone_contains
+from zoneflow.functions.geometry import edge_columns, strictly_contains_edges, zone_contains
 from zoneflow.operators.sizing import broadcast_if_small
 from zoneflow.sources.zones import zone_geometry
 
@@ -42,19 +42,27 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
     keep = keep or []
     pts = (clean.where(F.col("minute").between(FIRST_TICK, LAST_TICK))
            .select("scenario_id", "agent_id", "minute", "x", "y", *keep))
+    k = max_vertices(zones)
     zg = broadcast_if_small(
         zone_geometry(zones).select(F.col("venue_id").alias("z_venue_id"),
                                     "zone_name", "zone_order",
-                                    *[F.col(c).alias(f"z_{c}") for c in _SHAPE]))
-    joined = with_venue(pts, scenarios).join(
-        zg,
-        (F.col("venue_id") == F.col("z_venue_id"))
-        & zone_contains(lambda f: F.col(f"z_{f}"), F.col("x"), F.col("y")))
+                                    *[F.col(c).alias(f"z_{c}") for c in _SHAPE if c != "polygon"],
+                                    *edge_columns(F.col("polygon"), k)))
+    x, y = F.col("x"), F.col("y")
+    in_box = ((x > F.col("z_min_x")) & (x < F.col("z_max_x"))
+              & (y > F.col("z_min_y")) & (y < F.col("z_max_y")))
+    exact = F.col("z_is_rect") | strictly_contains_edges(F.col, k, x, y)
+    joined = with_venue(pts, scenarios).join(zg, (F.col("venue_id") == F.col("z_venue_id")) & in_box & exact)
     return joined.select("scenario_id", "zone_name", "zone_order", "minute",
                          F.floor(F.col("minute") / 60).cast("int").alias("hour"),
                          "agent_id", *keep)
 
 
+def max_vertices(zones: DataFrame) -> int:
+    """Largest vertex count in the zone catalogue (one number from a small table)."""
+    return int(zones.agg(F.max(F.size("polygon"))).first()[0] or 3)
+
+
 def venue_zone_arrays(zones: DataFrame) -> DataFrame:
     """One row per venue: its zones as an array sorted by declaration order."""
     zg = zone_geometry(zones)
