@@ -89,13 +89,15 @@ def zone_contains(zone, x: Column, y: Column) -> Column:
 
 
 def edge_columns(poly: Column, k: int) -> list[Column]:
-    """The polygon's edges as ``4 * k`` plain columns (ax_i, ay_i, bx_i, by_i).
+    """The polygon's edges as plain, non-null columns, ``EDGE_FIELDS`` per edge.
 
     Edge i joins vertex i to vertex i+1 (the last one closes the ring).
     Polygons with fewer than ``k`` vertices are padded with the degenerate
     edge (v0, v0), which never crosses a ray and lies on the boundary only
-    at v0, itself a vertex.  Built once on the zone side, these columns let
-    the per-point test run as plain arithmetic inside whole-stage codegen.
+    at v0, itself a vertex.  Everything that depends on the edge alone
+    (differences, bounds, a divisor that is never zero) is computed here, on
+    the small zone side, so the per-point test compiles to a short run of
+    arithmetic inside whole-stage codegen.
     """
     n = F.size(poly)
     cols = []
@@ -103,25 +105,32 @@ def edge_columns(poly: Column, k: int) -> list[Column]:
         a = F.when(F.lit(i) < n, F.element_at(poly, i + 1)).otherwise(F.element_at(poly, 1))
         b = (F.when(F.lit(i + 1) < n, F.element_at(poly, i + 2))
              .otherwise(F.element_at(poly, 1)))
-        cols += [a["x"].alias(f"ax{i}"), a["y"].alias(f"ay{i}"), b["x"].alias(f"bx{i}"), b["y"].alias(f"by{i}")]
+        ax, ay, bx, by = a["x"], a["y"], b["x"], b["y"]
+        values = {"ax": ax, "ay": ay, "by": by, "dx": bx - ax, "dy": by - ay,
+                  "sdy": F.when(by != ay, by - ay).otherwise(F.lit(1.0)),
+                  "lox": F.least(ax, bx), "hix": F.greatest(ax, bx),
+                  "loy": F.least(ay, by), "hiy": F.greatest(ay, by)}
+        cols += [F.coalesce(v, F.lit(0.0)).alias(f"{name}{i}") for name, v in values.items()]
     return cols
 
 
 def strictly_contains_edges(edge, k: int, x: Column, y: Column) -> Column:
-    """Even-odd interior test over unrolled edges, boundary excluded.
+    """Even-odd interior test over precomputed edges, boundary excluded.
 
-    ``edge(name)`` returns the column of one edge field (``ax0`` ... ``by{k-1}``).
-    Same arithmetic as :func:`strictly_contains`, without array functions.
+    ``edge(name)`` returns the column of one edge field (``ax0`` ... ``hiy{k-1}``).
+    The arithmetic is that of :func:`strictly_contains`: the crossing abscissa
+    is ``(bx - ax) * (y - ay) / (by - ay) + ax`` and a point is on an edge when
+    the cross product is 0 inside the edge's bounds.
     """
     crossings = F.lit(0)
     on_boundary = F.lit(False)
     for i in range(k):
-        ax, ay, bx, by = edge(f"ax{i}"), edge(f"ay{i}"), edge(f"bx{i}"), edge(f"by{i}")
+        ax, ay, by = edge(f"ax{i}"), edge(f"ay{i}"), edge(f"by{i}")
+        dx, dy, sdy = edge(f"dx{i}"), edge(f"dy{i}"), edge(f"sdy{i}")
         straddles = (ay > y) != (by > y)
-        hit = straddles & (x < (bx - ax) * (y - ay) / F.when(straddles, by - ay).otherwise(F.lit(1.0)) + ax)
-        crossings = crossings + F.when(hit, F.lit(1)).otherwise(F.lit(0))
-        cross = (bx - ax) * (y - ay) - (by - ay) * (x - ax)
-        on_boundary = on_boundary | ((cross == 0)
-                                     & (x >= F.least(ax, bx)) & (x <= F.greatest(ax, bx))
-                                     & (y >= F.least(ay, by)) & (y <= F.greatest(ay, by)))
+        hit = straddles & (x < dx * (y - ay) / sdy + ax)
+        crossings = crossings + hit.cast("int")
+        on_boundary = on_boundary | ((dx * (y - ay) - dy * (x - ax) == 0)
+                                     & (x >= edge(f"lox{i}")) & (x <= edge(f"hix{i}"))
+                                     & (y >= edge(f"loy{i}")) & (y <= edge(f"hiy{i}")))
     return (crossings % 2 == 1) & ~on_boundary

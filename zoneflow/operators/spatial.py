@@ -40,8 +40,12 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
     none.  Only ticks 1-1439 count.  ``keep`` lists extra ping columns to carry.
     """
     keep = keep or []
+    # Clean pings always have coordinates; stating it keeps null checks out of
+    # the compiled containment test.
     pts = (clean.where(F.col("minute").between(FIRST_TICK, LAST_TICK))
-           .select("scenario_id", "agent_id", "minute", "x", "y", *keep))
+           .select("scenario_id", "agent_id", "minute",
+                   F.coalesce(F.col("x"), F.lit(float("nan"))).alias("x"),
+                   F.coalesce(F.col("y"), F.lit(float("nan"))).alias("y"), *keep))
     k = max_vertices(zones)
     zg = broadcast_if_small(
         zone_geometry(zones).select(F.col("venue_id").alias("z_venue_id"),
