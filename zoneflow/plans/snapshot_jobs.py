@@ -11,6 +11,7 @@ from zoneflow.operators.selection import canonical_order
 from zoneflow.sources import pings as ping_source
 from zoneflow.sources import tables
 from zoneflow.sources import zones as zone_source
+from zoneflow.session import materialize
 from zoneflow.sources.sinks import write_per_scenario_csv, write_table
 
 
@@ -75,13 +76,19 @@ class SnapshotInputs:
         return snapshot.scenario_zone_frame(self.scenarios, self.zones, self.zone_dwell)
 
 
+def write_minute_snapshots(minutes: DataFrame, out_dir: str) -> None:
+    """Write the minute table partitioned by scenario, one task per scenario
+    (a scenario's table is bounded by zones x 1,439 rows, whatever its pings)."""
+    write_table(minutes.repartition("scenario_id"), f"{out_dir}/minute_snapshots", partition_by="scenario_id")
+
+
 def minute_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Dense per-minute snapshot table; with ``out_dir`` written partitioned by scenario."""
     inp = SnapshotInputs(spark, tables_dir)
     minutes = snapshot.minute_snapshots(inp.activity(), inp.frame())
     if out_dir is None:
         return minutes
-    write_table(minutes, f"{out_dir}/minute_snapshots", partition_by="scenario_id")
+    write_minute_snapshots(minutes, out_dir)
     return spark.read.parquet(f"{out_dir}/minute_snapshots").select(*minutes.columns)
 
 
@@ -98,10 +105,13 @@ def labelled_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     completeness).
     """
     inp = SnapshotInputs(spark, tables_dir)
-    feats = labelled_features_from(inp)
     if out_dir is None:
-        return feats
-    minute_snapshot_job(spark, tables_dir, out_dir)
+        return labelled_features_from(inp)
+    # Both outputs derive from the sparse minute activity: compute it once.
+    activity = materialize(inp.activity())
+    frame = inp.frame()
+    write_minute_snapshots(snapshot.minute_snapshots(activity, frame), out_dir)
+    feats = labelled.labelled_features(activity, frame, inp.zones)
     write_table(feats, f"{out_dir}/labelled_features")
     written = spark.read.parquet(f"{out_dir}/labelled_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
