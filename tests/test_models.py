@@ -1,4 +1,4 @@
-"""Models are judged on held-out scenarios against simple baselines."""
+"""Models are scored on held-out scenarios against simple baselines."""
 
 from __future__ import annotations
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 # (sort-merge, split by AQE when a key is skewed).
 BROADCAST_MAX_ROWS = 2_000_000
 
-# Verdicts of earlier checks, per session and semantic plan: dimension tables
+# Results of earlier checks, per session and semantic plan: dimension tables
 # are fixed catalogues, so one count per session is enough.
-_VERDICTS: dict[tuple[str, int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -20,11 +20,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     The check reads at most ``max_rows + 1`` rows of an already projected
     dimension table, so it costs far less than the shuffle it avoids; its
-    verdict is remembered for the session and the same logical plan.
+    result is remembered for the session and the same logical plan.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
-    small = _VERDICTS.get(key)
+    small = _SIZE_CHECKS.get(key)
     if small is None:
         small = df.limit(max_rows + 1).count() <= max_rows
-        _VERDICTS[key] = small
+        _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
