@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 # shuffling the fact side.  Beyond it the join falls back to a shuffle join
 # (sort-merge, split by AQE when a key is skewed).
 BROADCAST_MAX_ROWS = 2_000_000
+# ... and up to this many bytes, measured as the rows' JSON text (an upper
+# bound on their in-memory size for the numeric and short-text columns here).
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 # Results of earlier checks, per session and semantic plan: dimension tables
 # are fixed catalogues, so one count per session is enough.
-_SIZE_CHECKS: dict[tuple[str, int, int], bool] = {}
+_SIZE_CHECKS: dict[tuple[str, int, int, int], bool] = {}
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and
+    at most ``max_bytes`` of data.
 
-    The check reads at most ``max_rows + 1`` rows of an already projected
-    dimension table, so it costs far less than the shuffle it avoids; its
-    result is remembered for the session and the same logical plan.
+    One pass over at most ``max_rows + 1`` rows of an already projected
+    dimension table measures both, so the check costs far less than the
+    shuffle it avoids; its result is remembered for the session and the same
+    logical plan.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows)
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
     if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
+        rows, size = df.limit(max_rows + 1).agg(
+            F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
+        small = rows <= max_rows and size <= max_bytes
         _SIZE_CHECKS[key] = small
     return F.broadcast(df) if small else df
