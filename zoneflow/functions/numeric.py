@@ -42,8 +42,3 @@ def gaussian(h: Column, peak: Column, width: Column, height: Column) -> Column:
     """max(0, height * exp(-0.5 * ((h - peak) / max(width, 0.01))^2))."""
     z = (h - peak) / F.greatest(width, F.lit(0.01))
     return F.greatest(F.lit(0.0), height * F.exp(F.lit(-0.5) * z * z))
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    """a / b, NULL when b is 0 or NULL (never raises under ANSI mode)."""
-    return F.when(b.isNull() | (b == 0), F.lit(None)).otherwise(a / b)

@@ -23,7 +23,6 @@ MAX_FIELDS = 128
 _RAW_SCHEMA = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)]).simpleString()
 # Header spellings of the lag columns in exported files.
 HEADER_ALIASES = {"count_t_1": "count_t-1", "density_t_1": "density_t-1", "flow_in_t_1": "flow_in_t-1"}
-MERGED_COLUMNS = [c for c, _ in SNAPSHOT_FEATURES] + ["source_file"]
 
 
 def csv_fields(line: Column) -> Column:

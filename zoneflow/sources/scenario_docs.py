@@ -36,10 +36,8 @@ REQUIRED_SECTIONS = ("scenario", "agent_profiles", "peak_footfall", "zone_attrac
                      "time_of_day_multipliers", "event", "exits", "external")
 OPTIONAL_SECTIONS = ("congestion",)
 
-# Defaults of the optional congestion section.
+# Density-change clip when the optional congestion section does not set one.
 DEFAULT_CLIP = 100.0
-DEFAULT_IMBALANCE = True
-DEFAULT_SPILLBACK = False
 
 DOC_SCHEMA = T.StructType([
     T.StructField("scenario", T.StructType([
