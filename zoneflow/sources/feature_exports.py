@@ -18,17 +18,27 @@ from zoneflow.functions.numeric import round_half_even
 from zoneflow.functions.text import venue_of_file
 from zoneflow.schemas import SNAPSHOT_FEATURES
 
-# Widest header a file may have; fields beyond it are ignored.
-MAX_FIELDS = 128
-_RAW_SCHEMA = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_FIELDS)]).simpleString()
 # Header spellings of the lag columns in exported files.
 HEADER_ALIASES = {"count_t_1": "count_t-1", "density_t_1": "density_t-1", "flow_in_t_1": "flow_in_t-1"}
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line (standard double-quote quoting) as an array."""
-    parsed = F.from_csv(line, _RAW_SCHEMA, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_FIELDS)])
+def _first_line(text: Column) -> Column:
+    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
+
+
+def widest_header(exports: DataFrame) -> int:
+    """Upper bound on the number of columns of any file: commas in its header
+    line plus one (a quoted comma only overstates it).  One number from a
+    one-row-per-file table."""
+    width = exports.agg(F.max(F.size(F.split(_first_line(F.col("csv_text")), ",")))).first()[0]
+    return max(int(width or 1), 1)
+
+
+def csv_fields(line: Column, width: int) -> Column:
+    """The first ``width`` fields of one CSV line (standard double-quote quoting) as an array."""
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]).simpleString()
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
+    return F.array(*[parsed[f"c{i}"] for i in range(width)])
 
 
 def parse_number(text: Column, kind: str) -> Column:
@@ -53,12 +63,12 @@ def _field(name: str) -> Column:
 
 def merge_feature_exports(exports: DataFrame) -> DataFrame:
     """One row per data line of every file, in the snapshot layout plus ``source_file``."""
-    first_line = F.regexp_replace(F.substring_index(F.col("csv_text"), "\n", 1), "\r$", "")
+    width = widest_header(exports)
     lines = exports.select(
-        "file_name", csv_fields(first_line).alias("header"),
+        "file_name", csv_fields(_first_line(F.col("csv_text")), width).alias("header"),
         F.posexplode(F.split(F.col("csv_text"), r"\r?\n")).alias("line_no", "line"))
     rows = (lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
-            .select("file_name", "header", csv_fields(F.col("line")).alias("fields")))
+            .select("file_name", "header", csv_fields(F.col("line"), width).alias("fields")))
     out = []
     for name, kind in SNAPSHOT_FEATURES:
         raw = _field(name)
