@@ -18,6 +18,18 @@ BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 _SIZE_CHECKS: dict[tuple[str, int, int, int], bool] = {}
 
 
+_FACTS: dict[tuple[str, str, int], object] = {}
+
+
+def table_fact(df: DataFrame, name: str, compute):
+    """``compute(df)`` -- a small fact about a fixed catalogue, such as its
+    widest polygon -- computed once per session and logical plan."""
+    key = (df.sparkSession.sparkContext.applicationId, name, df.semanticHash())
+    if key not in _FACTS:
+        _FACTS[key] = compute(df)
+    return _FACTS[key]
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
                        max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows and

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.functions.geometry import edge_columns, strictly_contains_edges, zone_contains
-from zoneflow.operators.sizing import broadcast_if_small
+from zoneflow.operators.sizing import broadcast_if_small, table_fact
 from zoneflow.sources.zones import zone_geometry
 
 FIRST_TICK = 1
@@ -47,11 +47,7 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
                    F.coalesce(F.col("x"), F.lit(float("nan"))).alias("x"),
                    F.coalesce(F.col("y"), F.lit(float("nan"))).alias("y"), *keep))
     k = max_vertices(zones)
-    zg = broadcast_if_small(
-        zone_geometry(zones).select(F.col("venue_id").alias("z_venue_id"),
-                                    "zone_name", "zone_order",
-                                    *[F.col(c).alias(f"z_{c}") for c in _SHAPE if c != "polygon"],
-                                    *edge_columns(F.col("polygon"), k)))
+    zg = broadcast_if_small(zone_edge_table(zones, k))
     x, y = F.col("x"), F.col("y")
     in_box = ((x > F.col("z_min_x")) & (x < F.col("z_max_x"))
               & (y > F.col("z_min_y")) & (y < F.col("z_max_y")))
@@ -62,9 +58,20 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
                          "agent_id", *keep)
 
 
+def zone_edge_table(zones: DataFrame, k: int) -> DataFrame:
+    """Zone bounds, rectangle flag and ``k`` unrolled edges, built once per
+    session and catalogue."""
+    def build(z: DataFrame) -> DataFrame:
+        return zone_geometry(z).select(F.col("venue_id").alias("z_venue_id"), "zone_name", "zone_order",
+                                       *[F.col(c).alias(f"z_{c}") for c in _SHAPE if c != "polygon"],
+                                       *edge_columns(F.col("polygon"), k))
+    return table_fact(zones, f"zone_edges_{k}", build)
+
+
 def max_vertices(zones: DataFrame) -> int:
     """Largest vertex count in the zone catalogue (one number from a small table)."""
-    return int(zones.agg(F.max(F.size("polygon"))).first()[0] or 3)
+    return table_fact(zones.select("polygon"), "max_vertices",
+                      lambda z: int(z.agg(F.max(F.size("polygon"))).first()[0] or 3))
 
 
 def venue_zone_arrays(zones: DataFrame) -> DataFrame:

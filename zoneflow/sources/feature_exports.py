@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from zoneflow.functions.numeric import round_half_even
 from zoneflow.functions.text import venue_of_file
+from zoneflow.operators.sizing import table_fact
 from zoneflow.schemas import SNAPSHOT_FEATURES
 
 # Header spellings of the lag columns in exported files.
@@ -30,8 +31,10 @@ def widest_header(exports: DataFrame) -> int:
     """Upper bound on the number of columns of any file: commas in its header
     line plus one (a quoted comma only overstates it).  One number from a
     one-row-per-file table."""
-    width = exports.agg(F.max(F.size(F.split(_first_line(F.col("csv_text")), ",")))).first()[0]
-    return max(int(width or 1), 1)
+    def compute(df: DataFrame) -> int:
+        width = df.agg(F.max(F.size(F.split(_first_line(F.col("csv_text")), ",")))).first()[0]
+        return max(int(width or 1), 1)
+    return table_fact(exports.select("csv_text"), "widest_header", compute)
 
 
 def csv_fields(line: Column, width: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zoneflow.functions import geometry as geo
 from zoneflow.functions.numeric import round_half_even
+from zoneflow.operators.sizing import table_fact
 
 CATALOG_COLUMNS = ["venue_id", "zone_order", "zone_name", "zone_type", "area_sqm",
                    "min_x", "min_y", "max_x", "max_y", "capacity", "num_exits",
@@ -14,7 +15,15 @@ CATALOG_COLUMNS = ["venue_id", "zone_order", "zone_name", "zone_type", "area_sqm
 
 
 def zone_geometry(zones: DataFrame) -> DataFrame:
-    """Zones with area (2 places), bounds and a rectangle flag for fast containment."""
+    """Zones with area (2 places), bounds and a rectangle flag for fast containment.
+
+    Built once per session and catalogue: the expressions are large, and
+    every job over the same catalogue reuses the same plan.
+    """
+    return table_fact(zones, "zone_geometry", _zone_geometry)
+
+
+def _zone_geometry(zones: DataFrame) -> DataFrame:
     poly = F.col("polygon")
     return zones.select(
         "*",
