@@ -1,4 +1,4 @@
-"""Snapshot-dialect queries against their reference SQL, on the dirty tables."""
+"""Snapshot-dialect queries against their DuckDB SQL statements, on the dirty tables."""
 
 from __future__ import annotations
 
@@ -44,7 +44,7 @@ def odd_con(odd_dir):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, odd_dir, odd_con, name):
+def test_matches_duckdb_sql(spark, odd_dir, odd_con, name):
     job, sql = CASES[name]
     ok, msg = compare(job(spark, odd_dir), odd_con, sql)
     assert ok, msg

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against plain pandas computations."""
+"""Queries without a DuckDB statement, checked against plain pandas computations."""
 
 from __future__ import annotations
 

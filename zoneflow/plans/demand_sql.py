@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the planned-arrival queries."""
+"""DuckDB SQL for the planned-arrival queries."""
 
 from __future__ import annotations
 

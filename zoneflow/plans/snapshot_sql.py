@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot-dialect queries.
+"""DuckDB SQL for the snapshot-dialect queries.
 
 Each constant states, independently of the Spark code, what one query
 returns.  Input tables are views named after the tables (``pings``,
