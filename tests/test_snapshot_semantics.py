@@ -10,7 +10,7 @@ import datetime as dt
 import pytest
 
 from zoneflow import schemas
-from zoneflow.operators import labelled, snapshot, spatial
+from zoneflow.operators import labelled, population, snapshot, spatial
 from zoneflow.sources import pings as ping_source
 
 DAY = dt.datetime(2025, 6, 1)
@@ -56,7 +56,8 @@ def world(spark):
     minutes = snapshot.minute_snapshots(activity, frame).toPandas().set_index(["zone_name", "minute"])
     features = labelled.labelled_features(activity, frame, zones).toPandas().set_index(["zone_name", "hour_of_day"])
     tags = spatial.ping_zone_tagging(clean, scen, zones).toPandas().set_index(["agent_id", "minute"])
-    return minutes, features, tags
+    near = population.zone_capacity_utilisation(activity, frame).toPandas().set_index(["zone_name", "hour"])
+    return minutes, features, tags, near
 
 
 def test_wall_point_is_outside(world):
@@ -102,3 +103,12 @@ def test_hourly_roll_up(world):
     assert b1.neighbor_flow_in == 0.0 and features.loc[("A", 1)].neighbor_flow_in == 6.0
     # A's peak occupancy in hour 0 is 1/4: Normal
     assert features.loc[("A", 0)].occupancy_ratio == 0.25 and features.loc[("A", 0)].label == 0
+
+
+def test_capacity_utilisation(world):
+    near = world[3]
+    assert len(near) == 2 * 24
+    b1 = near.loc[("B", 1)]
+    assert b1.ticks_near_capacity == 1 and b1.near_share == 1 / 60 and b1.peak_count == 6
+    a0 = near.loc[("A", 0)]  # one person of a capacity of four is not near it
+    assert a0.ticks_near_capacity == 0 and a0.peak_count == 1

@@ -23,6 +23,7 @@ CASES = {
     "entry_saturation": (sa.entry_saturation, ss.ENTRY_SATURATION_SQL),
     "busiest_zones": (sa.busiest_zones, ss.BUSIEST_ZONES_SQL),
     "daily_zone_peaks": (sa.daily_zone_peaks, ss.DAILY_ZONE_PEAKS_SQL),
+    "zone_capacity_utilisation": (sa.zone_capacity_utilisation, ss.ZONE_CAPACITY_UTILISATION_SQL),
     "sampled_zone_speed": (sa.sampled_zone_speed, ss.SAMPLED_ZONE_SPEED_SQL),
     "dwell_runs": (sa.dwell_runs, ss.DWELL_RUNS_SQL),
     "dwell_overstays": (sa.dwell_overstays, ss.DWELL_OVERSTAYS_SQL),

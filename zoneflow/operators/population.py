@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numeric import round_half_even
+from zoneflow.operators.labelled import hour_grid
 from zoneflow.operators.snapshot import OCCUPANCY_CAP
 from zoneflow.operators.spatial import FIRST_TICK, LAST_TICK
 
@@ -113,3 +114,29 @@ def daily_zone_peaks(activity: DataFrame, frame: DataFrame) -> DataFrame:
                     round_half_even(F.least(F.try_divide(peak, F.col("capacity")), F.lit(OCCUPANCY_CAP)), 4)
                     .alias("peak_occupancy"),
                     F.coalesce(F.col("over"), F.lit(0)).cast("long").alias("over_capacity_minutes")))
+
+
+# Share of capacity from which a zone counts as nearly full (the same fill
+# level at which entry through the gates pauses).
+NEAR_CAPACITY = GATE_FILL_PAUSE
+
+
+def zone_capacity_utilisation(activity: DataFrame, frame: DataFrame) -> DataFrame:
+    """Per scenario, zone and hour 0-23: ticks at or above 85% of capacity,
+    their share of the hour's ticks, and the hour's peak headcount.
+
+    Only minutes with members can be near capacity, so the sparse minute
+    activity is aggregated and then placed on the full zone-hour grid.
+    """
+    cap = frame.select("scenario_id", "zone_name", "capacity")
+    near = F.col("count") >= F.lit(NEAR_CAPACITY) * F.col("capacity")
+    per_hour = (activity.join(cap, ["scenario_id", "zone_name"])
+                .groupBy("scenario_id", "zone_name", F.floor(F.col("minute") / 60).cast("int").alias("hour"))
+                .agg(F.count_if(near).alias("near"), F.max("count").alias("peak")))
+    grid = hour_grid(frame.select("scenario_id", "zone_name"))
+    out = grid.join(per_hour, ["scenario_id", "zone_name", "hour"], "left")
+    near_ticks = F.coalesce(F.col("near"), F.lit(0)).cast("long")
+    return out.select("scenario_id", "zone_name", F.col("hour").cast("int"),
+                      near_ticks.alias("ticks_near_capacity"),
+                      (near_ticks / F.col("n_ticks")).alias("near_share"),
+                      F.coalesce(F.col("peak"), F.lit(0)).cast("long").alias("peak_count"))

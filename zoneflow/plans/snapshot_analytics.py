@@ -32,6 +32,11 @@ def busiest_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
     return population.busiest_zones(inp.activity(), inp.frame())
 
 
+def zone_capacity_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    return population.zone_capacity_utilisation(inp.activity(), inp.frame())
+
+
 def daily_zone_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = SnapshotInputs(spark, tables_dir)
     return population.daily_zone_peaks(inp.activity(), inp.frame())

@@ -503,3 +503,11 @@ w AS (
 SELECT weather, venue_type, count(*) AS scenarios, avg(visitors) AS mean_visitors,
        avg(peak_population) AS mean_peak_population
 FROM w GROUP BY weather, venue_type"""
+
+ZONE_CAPACITY_UTILISATION_SQL = "WITH " + MINUTES_CTE + """
+SELECT m.scenario_id, m.zone_name, m.hour::INT AS hour,
+       count(*) FILTER (WHERE m.count >= 0.85::DOUBLE * f.capacity)::BIGINT AS ticks_near_capacity,
+       (count(*) FILTER (WHERE m.count >= 0.85::DOUBLE * f.capacity))::DOUBLE / count(*) AS near_share,
+       max(m.count)::BIGINT AS peak_count
+FROM minutes m JOIN frame f ON f.scenario_id = m.scenario_id AND f.zone_name = m.zone_name
+GROUP BY m.scenario_id, m.zone_name, m.hour"""
