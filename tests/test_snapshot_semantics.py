@@ -61,7 +61,7 @@ def world(spark):
 
 
 def test_wall_point_is_outside(world):
-    minutes, _, tags = world
+    minutes, _, tags, _ = world
     assert tags.loc[(2, 1)].zone_name == "Outside" and not tags.loc[(2, 1)].inside
     assert minutes.loc[("A", 1)]["count"] == 1 and minutes.loc[("B", 1)]["count"] == 0
 
