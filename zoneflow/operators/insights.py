@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zoneflow.functions.numeric import scaled_long
 from zoneflow.functions.text import normalize_label
 from zoneflow.operators.sizing import broadcast_if_small
 from zoneflow.operators.spatial import FIRST_TICK, LAST_TICK
@@ -50,10 +51,14 @@ def event_uplift(features: DataFrame, scenarios: DataFrame) -> DataFrame:
         "scenario_id", "ev_start", "ev_end")
     f = features.select("scenario_id", "zone_name", "hour_of_day", "count").join(ev, "scenario_id")
     in_event = (F.col("hour_of_day") >= F.col("ev_start")) & (F.col("hour_of_day") < F.col("ev_end"))
+    # Hourly counts carry 2 places: summed as exact hundredths and divided
+    # once, so the means do not depend on the order of summation.
+    hundredths = scaled_long(F.col("count"), 2)
+    n_event, n_other = F.count_if(in_event), F.count_if(~in_event)
     agg = f.groupBy("scenario_id", "zone_name").agg(
-        F.count_if(in_event).cast("int").alias("event_hours"),
-        F.avg(F.when(in_event, F.col("count"))).alias("event_mean"),
-        F.avg(F.when(~in_event, F.col("count"))).alias("other_mean"))
+        n_event.cast("int").alias("event_hours"),
+        (F.sum(F.when(in_event, hundredths)) / (n_event * F.lit(100.0))).alias("event_mean"),
+        F.when(n_other > 0, F.sum(F.when(~in_event, hundredths)) / (n_other * F.lit(100.0))).alias("other_mean"))
     return agg.where(F.col("event_hours") > 0).select(
         "scenario_id", "zone_name", "event_hours", "event_mean", "other_mean",
         F.when(F.col("other_mean") != 0, F.col("event_mean") / F.col("other_mean")).alias("uplift"))

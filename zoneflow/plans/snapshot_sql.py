@@ -444,8 +444,11 @@ x AS (
   WHERE s.event_type <> 'none' AND s.ev_start <> -1),
 agg AS (
   SELECT scenario_id, zone_name, count(*) FILTER (WHERE in_event)::INT AS event_hours,
-         avg(count) FILTER (WHERE in_event) AS event_mean,
-         avg(count) FILTER (WHERE NOT in_event) AS other_mean
+         sum(round_even(count * 100.0::DOUBLE, 0)::BIGINT) FILTER (WHERE in_event)
+           / (count(*) FILTER (WHERE in_event) * 100.0::DOUBLE) AS event_mean,
+         CASE WHEN count(*) FILTER (WHERE NOT in_event) > 0 THEN
+           sum(round_even(count * 100.0::DOUBLE, 0)::BIGINT) FILTER (WHERE NOT in_event)
+           / (count(*) FILTER (WHERE NOT in_event) * 100.0::DOUBLE) END AS other_mean
   FROM x GROUP BY scenario_id, zone_name)
 SELECT scenario_id, zone_name, event_hours, event_mean, other_mean,
        CASE WHEN other_mean <> 0 THEN event_mean / other_mean END AS uplift
