@@ -76,9 +76,8 @@ def gate_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ping_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    inp = SnapshotInputs(spark, tables_dir)
-    tagged = spatial.tag_first_zone(inp.clean, inp.scenarios, inp.zones)
-    return quality.ping_quality_report(tables.pings(spark, tables_dir), inp.scenarios, tagged)
+    return quality.ping_quality_report(tables.pings(spark, tables_dir), tables.scenarios(spark, tables_dir),
+                                       tables.zones(spark, tables_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

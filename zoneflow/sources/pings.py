@@ -51,20 +51,22 @@ def with_bad_reason(pings: DataFrame, scenarios: DataFrame) -> DataFrame:
             .drop("_known"))
 
 
-def collapse_repeats(good: DataFrame) -> DataFrame:
+def collapse_repeats(good: DataFrame, clustered: bool = False) -> DataFrame:
     """One row per (scenario_id, agent_id, minute), chosen by the keep-latest rule.
 
     The rows are hash-partitioned by (scenario, agent) once; the choice is
     then made inside each partition, and the key columns come straight from
     the grouping, so the partitioning survives for the per-agent windows
     downstream.  The agent is in the key, so a scenario holding a third of
-    all rows still spreads over many tasks.
+    all rows still spreads over many tasks.  ``clustered`` says the rows are
+    already hash-partitioned by (scenario, agent), so no exchange is added.
     """
     rest = [c for c in PING_COLUMNS if c not in PING_KEY]
     order = F.struct(F.col("ts").alias("k_ts"), F.col("arrived_at").alias("k_arrived"),
                      (-F.col("x")).alias("k_x"), (-F.col("y")).alias("k_y"),
                      F.struct(*[F.col(c) for c in rest]).alias("row"))
-    kept = good.repartition(*AGENT_KEY).groupBy(*PING_KEY).agg(F.max(order).alias("_best"))
+    rows = good if clustered else good.repartition(*AGENT_KEY)
+    kept = rows.groupBy(*PING_KEY).agg(F.max(order).alias("_best"))
     return kept.select(*[F.col(c) if c in PING_KEY else F.col("_best")["row"][c].alias(c) for c in PING_COLUMNS])
 
 
