@@ -1,12 +1,15 @@
 """Models over the zone-hour feature tables (Spark ML, trained distributed).
 
-Rows are split into training and held-out sets by a hash of the scenario,
-so every zone-hour of a scenario lands on the same side and nothing of a
-held-out day leaks into training.  Missing feature values are read as 0.
+Scenarios are split into folds by a hash of their id.  Each fold is scored
+by a model trained on all the other folds, so every row gets an
+out-of-sample prediction and nothing of a scored day leaks into its model.
+Missing feature values are read as 0.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -17,8 +20,8 @@ from pyspark.sql import functions as F
 
 from zoneflow.session import materialize
 
-# One scenario in HOLDOUT_BUCKETS is held out.
-HOLDOUT_BUCKETS = 5
+# Scenarios are split into this many folds.
+FOLDS = 5
 SEED = 7
 
 # Predictors of the congestion label.  The peak occupancy ratio defines the
@@ -36,8 +39,24 @@ FORECAST_FEATURES = ["count", "count_t_1", "count_trend", "rolling_count_3h", "d
                      "time_to_event_start", "time_to_event_end", "zone_capacity", "zone_area_sqm"]
 
 
-def is_holdout(scenario_id) -> F.Column:
-    return F.pmod(F.xxhash64(scenario_id), F.lit(HOLDOUT_BUCKETS)) == 0
+def fold_of(scenario_id) -> F.Column:
+    return F.pmod(F.xxhash64(scenario_id), F.lit(FOLDS)).cast("int")
+
+
+def out_of_fold(data: DataFrame, pipeline: Pipeline) -> DataFrame:
+    """Score each fold with the pipeline fitted on the other folds.
+
+    ``data`` must be materialised: it is read once per fold.  Folds without
+    training rows (a tiny input) are scored by no model and left out.
+    """
+    scored = []
+    for k in range(FOLDS):
+        train = data.where(F.col("fold") != k)
+        test = data.where(F.col("fold") == k)
+        if train.isEmpty() or test.isEmpty():
+            continue
+        scored.append(pipeline.fit(train).transform(test))
+    return reduce(lambda a, b: a.unionByName(b), scored)
 
 
 def _features(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -45,19 +64,20 @@ def _features(df: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def congestion_classifier(features: DataFrame, trees: int = 40) -> DataFrame:
-    """Train a random forest on the labelled rows of the training scenarios and
-    score the held-out scenarios' labelled rows.
+    """Random-forest congestion labels for every labelled zone-hour, each
+    predicted by a model trained on the other scenario folds.
 
-    Returns one row per held-out zone-hour: its keys and true label, the
+    Returns one row per labelled zone-hour: its keys and true label, the
     predicted label and the three class probabilities.
     """
     data = materialize(_features(features.where(F.col("label").isNotNull()), LABEL_FEATURES)
-                       .withColumn("holdout", is_holdout(F.col("scenario_id"))))
-    model = Pipeline(stages=[
+                       .withColumn("fold", fold_of(F.col("scenario_id")))
+                       .withColumn("y", F.col("label").cast("double")))
+    pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"f_{c}" for c in LABEL_FEATURES], outputCol="x"),
         RandomForestClassifier(featuresCol="x", labelCol="y", numTrees=trees, maxDepth=8, seed=SEED),
-    ]).fit(data.where(~F.col("holdout")).withColumn("y", F.col("label").cast("double")))
-    scored = model.transform(data.where(F.col("holdout")))
+    ])
+    scored = out_of_fold(data, pipeline)
     p = vector_to_array("probability")
     return scored.select(
         "scenario_id", "zone_name", "hour_of_day", "label",
@@ -75,15 +95,16 @@ def next_hour_targets(features: DataFrame) -> DataFrame:
 
 
 def next_hour_count_forecast(features: DataFrame, iterations: int = 40) -> DataFrame:
-    """Gradient-boosted forecast of next hour's mean headcount per zone,
-    trained on the training scenarios and reported on the held-out ones."""
+    """Gradient-boosted forecast of next hour's mean headcount for every zone
+    and hour that has a next hour, each from a model trained on the other
+    scenario folds."""
     data = materialize(_features(next_hour_targets(features), FORECAST_FEATURES)
-                       .withColumn("holdout", is_holdout(F.col("scenario_id"))))
-    model = Pipeline(stages=[
+                       .withColumn("fold", fold_of(F.col("scenario_id"))))
+    pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"f_{c}" for c in FORECAST_FEATURES], outputCol="x"),
         GBTRegressor(featuresCol="x", labelCol="next_count", maxIter=iterations, maxDepth=5, seed=SEED),
-    ]).fit(data.where(~F.col("holdout")))
-    scored = model.transform(data.where(F.col("holdout")))
+    ])
+    scored = out_of_fold(data, pipeline)
     return scored.select("scenario_id", "zone_name", "hour_of_day", "count",
                          F.col("next_count").alias("actual_next"),
                          F.greatest(F.col("prediction"), F.lit(0.0)).alias("forecast"))
