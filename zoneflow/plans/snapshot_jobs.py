@@ -77,9 +77,10 @@ class SnapshotInputs:
 
 
 def write_minute_snapshots(minutes: DataFrame, out_dir: str) -> None:
-    """Write the minute table partitioned by scenario, one task per scenario
-    (a scenario's table is bounded by zones x 1,439 rows, whatever its pings)."""
-    write_table(minutes.repartition("scenario_id"), f"{out_dir}/minute_snapshots", partition_by="scenario_id")
+    """Write the minute table partitioned by scenario; each scenario's rows
+    stay together (its table is bounded by zones x 1,439 rows) and adaptive
+    execution sizes the writer tasks."""
+    write_table(minutes.hint("rebalance", "scenario_id"), f"{out_dir}/minute_snapshots", partition_by="scenario_id")
 
 
 def minute_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -87,10 +87,10 @@ def write_clean_pings(clean: DataFrame, out_dir: str) -> None:
     Requires ``spark.sql.sources.partitionOverwriteMode=dynamic`` (set by
     :func:`zoneflow.session.build_session`).
     """
-    # Salt by agent so a scenario holding a third of all rows still spreads
-    # over several writer tasks, while each task touches few partitions.
-    salt = F.pmod(F.xxhash64("agent_id"), F.lit(16))
-    (clean.repartition(F.col("scenario_id"), salt)
+    # Rebalance keeps each scenario's rows together (few files per partition)
+    # while adaptive execution splits a scenario holding a third of all rows
+    # into as many writer tasks as its size calls for.
+    (clean.hint("rebalance", "scenario_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("scenario_id").parquet(f"{out_dir}/clean_pings"))
 
