@@ -18,7 +18,8 @@ def dwell_runs(members: DataFrame) -> DataFrame:
 
     One window pass marks run starts and ends (lag/lead of the tick); a
     second window with the same partitioning pairs each start with the next
-    end, so only one shuffle on (scenario, zone, agent) is needed.
+    end.  Membership rows arrive clustered by (scenario, agent) from the
+    clean pings, which already satisfies both windows: no exchange is added.
     """
     w = Window.partitionBy("scenario_id", "zone_name", "agent_id").orderBy("minute")
     marked = members.select(

@@ -39,9 +39,11 @@ def membership_with_speed(clean: DataFrame, scenarios: DataFrame, zones: DataFra
 def minute_activity(members: DataFrame) -> DataFrame:
     """Sparse per (scenario_id, zone_name, minute): members, speed sum, entries, exits.
 
-    One shuffle on (scenario, zone, agent) for the lag/lead window, one on
-    (scenario, zone, minute) for the sums; both keys spread a busy scenario.
-    An exit is booked at the first tick of absence, never after the last tick.
+    The lag/lead window runs inside the (scenario, agent) clustering the
+    clean pings already have; only the partially aggregated per-minute sums
+    are shuffled, by (scenario, zone, minute).  Both layouts spread a busy
+    scenario over many tasks.  An exit is booked at the first tick of
+    absence, never after the last tick.
     """
     w = Window.partitionBy("scenario_id", "zone_name", "agent_id").orderBy("minute")
     seq = members.select("scenario_id", "zone_name", "minute", "spd",
