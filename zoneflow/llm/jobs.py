@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import packing, simhash, token_counts
+from zoneflow.llm import packing, secrets, simhash, token_counts
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
 
@@ -46,3 +46,20 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = token_counts.count_tokens(read_corpus(spark, tables_dir, "documents"), "doc_id",
                                        tokenizer_path(), fresh_shared_dir(spark, "token-counts"))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document, with sources as owners."""
+    found = secrets.find_secrets(read_corpus(spark, tables_dir, "documents"), "doc_id", "source", "doc_id")
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(kind):
+        return F.filter("spans", lambda s: s["kind"] == kind)
+
+    return found.select(
+        "doc_id", *(F.size(of(kind)).cast("bigint").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "bare")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("bigint").alias("n_live"))
