@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import packing, secrets, simhash, token_counts
+from zoneflow.llm import packing, quality, secrets, simhash, token_counts, toxicity
+from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
 
@@ -63,3 +64,25 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(joined(F.filter("spans", lambda s: s["kind"] != "bare")), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("bigint").alias("n_live"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document.  A quarter of the labels, those of fold 2,
+    is held out of fitting so that the scores can be judged."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    sample = labelled_sample(documents, read_corpus(spark, tables_dir, "labels"), "doc_id", "toxic", 4, 2,
+                             toxicity.MAX_LABELLED)
+    score = toxicity.toxicity_score(toxicity.fit_grammar(sample), F.col("text"))
+    return documents.select("doc_id", (fold_of(F.col("doc_id"), 4) == 2).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= toxicity.REJECT_SCORE).cast("int"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document.  A third of the labels, those of fold 1, is
+    held out of fitting so that the scores can be judged."""
+    documents = read_corpus(spark, tables_dir, "documents")
+    sample = labelled_sample(documents, read_corpus(spark, tables_dir, "labels"), "doc_id", "quality", 3, 1,
+                             quality.MAX_LABELLED)
+    score = quality.quality_score(quality.fit_quality(sample), F.col("text"))
+    return documents.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= quality.ACCEPT_SCORE).cast("int"))
