@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import packing, quality, secrets, simhash, token_counts, toxicity
+from zoneflow.llm import bit_sliced_search, cross_polytope, packing, quality, secrets, simhash, token_counts, toxicity
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
@@ -86,3 +86,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = quality.quality_score(quality.fit_quality(sample), F.col("text"))
     return documents.select("doc_id", (fold_of(F.col("doc_id"), 3) == 1).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= quality.ACCEPT_SCORE).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth embedding."""
+    found = cross_polytope.nearest_neighbours(read_corpus(spark, tables_dir, "embeddings"), "vec_id", "embedding", 100, 10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five largest integer inner products for every fiftieth embedding."""
+    found = bit_sliced_search.top_inner_products(read_corpus(spark, tables_dir, "embeddings"), "vec_id", "embedding", 50, 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
