@@ -11,12 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bit_sliced_search, cross_polytope, packing, quality, secrets, simhash, token_counts, toxicity
+from zoneflow.llm import bit_sliced_search, cross_polytope, packing, piece_sampling, quality, secrets, simhash, token_counts, toxicity
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 # Follows each document in a training sequence.
 DOCUMENT_END = 2
 CONTEXT_TOKENS = 2048
@@ -98,3 +99,13 @@ def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five largest integer inner products for every fiftieth embedding."""
     found = bit_sliced_search.top_inner_products(read_corpus(spark, tables_dir, "embeddings"), "vec_id", "embedding", 50, 5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One sampled segmentation of every document, and whether decoding it
+    gives the document back."""
+    model = tokenizer_path(PIECE_MODEL)
+    documents = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = documents.withColumn("pieces", piece_sampling.sampled_pieces(F.col("text"), F.col("doc_id"), model))
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
+                          piece_sampling.decoded_pieces(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
