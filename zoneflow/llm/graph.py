@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 
 from zoneflow.session import materialize
 
+# Rows of fixed size that are sent to every task; beyond, joins shuffle.
+BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """``rows``, to be sent to every task if there are few enough."""
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
+
 
 def local_roots(size: int, left: np.ndarray, right: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
     """Smallest index each of ``size`` nodes reaches over the given links,
@@ -51,3 +59,17 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("p"))
             .select("p.a", "p.b").filter("a > b").distinct())
         pairs = materialize(smaller)
+
+
+def meeting_cells(members: DataFrame, group: list[str], member: str, block_rows: int) -> DataFrame:
+    """``members`` dealt into cells (column ``cell``) so that any two members
+    of a group meet in one, and no cell holds much more than twice
+    ``block_rows``.  Large groups are cut into parts by a hash of ``member``;
+    each pair of parts is a cell."""
+    large = (members.groupBy(group).agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > block_rows)
+             .select(*group, F.ceil(F.col("rows") / block_rows).cast("int").alias("parts")))
+    parts = F.coalesce("parts", F.lit(1))
+    return (members.join(large, group, "left").withColumn("part", F.pmod(F.xxhash64(member), parts).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumn("cell", F.xxhash64(*group, F.least("part", "other"), F.greatest("part", "other")))
+            .drop("parts", "part", "other"))

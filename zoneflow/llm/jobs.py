@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bit_sliced_search, cross_polytope, packing, piece_sampling, quality, secrets, simhash, token_counts, toxicity
+from zoneflow.llm import bit_sliced_search, cross_polytope, line_dedup, packing, piece_sampling, quality, secrets, simhash, token_counts, toxicity
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
@@ -109,3 +109,9 @@ def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     encoded = documents.withColumn("pieces", piece_sampling.sampled_pieces(F.col("text"), F.col("doc_id"), model))
     return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
                           piece_sampling.decoded_pieces(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones."""
+    found = line_dedup.without_repeated_lines(read_corpus(spark, tables_dir, "documents"), "doc_id")
+    return found.select("doc_id", "text", "repeats")

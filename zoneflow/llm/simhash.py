@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from zoneflow.llm.graph import connected_components, local_roots
+from zoneflow.llm.graph import broadcast_if_small, connected_components, local_roots, meeting_cells
 from zoneflow.session import materialize
 
 SHINGLE_WORDS = 3
@@ -141,13 +141,7 @@ def fingerprint_links(classes: DataFrame, radius: int = MAX_DISTANCE, block_rows
         F.struct(F.lit(k).alias("band"),
                  F.shiftrightunsigned(F.shiftleft("fingerprint", 64 - high), 64 - high + low).alias("bits"))
         for k, (low, high) in enumerate(zip(edges, edges[1:]))))).alias("b")).select("fingerprint", "b.band", "b.bits")
-    large = (keyed.groupBy("band", "bits").agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > block_rows)
-             .select("band", "bits", F.ceil(F.col("rows") / block_rows).cast("int").alias("parts")))
-    part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).cast("int")
-    cells = (keyed.join(large, ["band", "bits"], "left").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
-             .select("fingerprint", F.xxhash64("band", "bits", F.least("part", "other"),
-                                               F.greatest("part", "other")).alias("cell")))
+    cells = meeting_cells(keyed, ["band", "bits"], "fingerprint", block_rows).select("fingerprint", "cell")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.empty((2, 0), dtype=np.int64)
@@ -191,3 +185,21 @@ def near_duplicates(documents: DataFrame, key: str, shingle_words: int = SHINGLE
     components = classes.groupBy("root").agg(F.min("least_key").alias("component"))
     named = classes.join(components, "root").select("fingerprint", "component")
     return marked.join(named, "fingerprint").select(key, "fingerprint", "component")
+
+
+def without_near_duplicates(documents: DataFrame, key: str, shingle_words: int = SHINGLE_WORDS,
+                            max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """``documents`` with one row of each near-duplicate component: the one
+    with the smallest ``key``.  Of rows that share a key, the first by text
+    stays.  Rows without a key cannot be named as duplicates, so all stay."""
+    found = materialize(near_duplicates(documents, key, shingle_words, max_distance))
+    stays = found.filter(F.col(key) == F.col("component")).select(key).distinct()
+    repeated = materialize(found.filter(F.col(key).isNotNull()).groupBy(key).count().filter("count > 1").select(key))
+    kept = documents.join(broadcast_if_small(stays), key, "left_semi").select(documents.columns)
+    unnamed = documents.filter(F.col(key).isNull())
+    if repeated.isEmpty():
+        return kept.unionByName(unnamed)
+    again = kept.join(repeated, key, "left_semi").select(F.struct("*").alias("row")).withColumn(
+        "place", F.row_number().over(Window.partitionBy(f"row.{key}").orderBy("row.text")))
+    return (kept.join(repeated, key, "left_anti").select(documents.columns)
+            .unionByName(again.filter("place = 1").select("row.*")).unionByName(unnamed))
