@@ -8,9 +8,8 @@ key and the place in the text alone, so a run can be repeated anywhere.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from functools import lru_cache
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,8 @@ BLANK_CODE = 0x110000
 HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Log weight of a character that no piece spells, per UTF-8 byte.
 BYTE_WEIGHT = -20.0
+# Characters of different words whose lattices a worker keeps: about 160 MB.
+KNOWN_CHARACTERS = 3_000_000
 # Characters whose words are segmented together.
 BATCH_CHARACTERS = 1_500_000
 
@@ -83,6 +84,7 @@ class PieceLattice:
             rows.sort()
             hashes, ids, logs = zip(*rows)
             self.tables[length] = np.array(hashes, np.uint64), np.array(ids), np.array(logs)
+        self.forget(KNOWN_CHARACTERS, 3 * KNOWN_CHARACTERS)
 
     @staticmethod
     def hash_of(codes: list[int]) -> int:
@@ -112,20 +114,29 @@ class PieceLattice:
                 found.append((lost, lost, np.full(len(lost), -1), BYTE_WEIGHT * utf8_bytes(codes[lost])[1]))
         return tuple(np.concatenate(part) for part in zip(*found))
 
-    def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Piece ids of non-empty texts, one after the other, and how many each
-        text has."""
-        numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        split = [text.split(" ") for text in texts]
-        word = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-        lengths = np.array([len(words) for words in split])
-        codes = np.frombuffer((" " + " ".join(numbers)).encode("utf-32-le"), np.uint32).astype(np.int64)
+    def forget(self, characters: int, edges: int) -> None:
+        """Start with empty tables that hold so many characters and edges."""
+        self.ends: dict[str, int] = {}
+        self.n_characters = self.n_edges = 0
+        self.heads = np.empty(characters, dtype=np.int32)
+        self.first = np.empty(edges, dtype=np.int32)
+        self.piece = np.empty(edges, dtype=np.int32)
+        self.share = np.empty(edges)
+
+    def learn(self, words: list[str]) -> None:
+        """Add the lattices of ``words`` to the tables.
+
+        ``ends`` has each word's last character.  ``heads`` has each character's
+        first edge.  An edge is a piece that ends there, or a character spelled
+        in bytes, as -1 less its code; ``first`` is the character before it, -1
+        at a word's start, and ``share`` the running part of all paths' weight.
+        """
+        codes = np.frombuffer((" " + " ".join(words)).encode("utf-32-le"), np.uint32).astype(np.int64)
         starts = np.flatnonzero(codes == 32)
         codes[starts] = BLANK_CODE
         ends = np.append(starts[1:], len(codes))
         depth = np.arange(len(codes)) - np.repeat(starts, ends - starts)
         last, first, piece, weight = self.edges(codes, np.repeat(ends, ends - starts) - np.arange(len(codes)))
-
         order = np.argsort(last, kind="stable")
         last, first, piece, weight = last[order], first[order], piece[order], weight[order]
         opens = depth[first] == 0
@@ -144,44 +155,62 @@ class PieceLattice:
             top = np.maximum.reduceat(paths, groups)
             sums = np.add.reduceat(np.exp(paths - np.repeat(top, np.diff(np.r_[groups, len(edge)]))), groups)
             total[end[groups]] = top + np.log(sums)
-
-        # Running share of each piece among those that end with its character.
         share = np.cumsum(np.exp(weight - total[last]))
         tails = np.flatnonzero(np.r_[last[1:] != last[:-1], True])
-        before = np.repeat(np.r_[0.0, share[tails[:-1]]], np.diff(np.r_[-1, tails]))
-        share -= before
+        share -= np.repeat(np.r_[0.0, share[tails[:-1]]], np.diff(np.r_[-1, tails]))
         share[tails] = 1.0
-        heads = np.r_[0, tails[:-1] + 1]
+
+        c, e = self.n_characters, self.n_edges
+        if c + len(codes) > len(self.heads) or e + len(last) > len(self.first):
+            self.forget(max(KNOWN_CHARACTERS, len(codes)), max(3 * KNOWN_CHARACTERS, len(last)))
+            c = e = 0
+        self.heads[c:c + len(codes)] = np.r_[0, tails[:-1] + 1] + e
+        self.first[e:e + len(last)] = np.where(opens, -1, first - 1 + c)
+        self.piece[e:e + len(last)] = np.where(piece < 0, -1 - codes[last], piece)
+        self.share[e:e + len(last)] = share
+        self.ends.update(zip(words, (ends - 1 + c).tolist()))
+        self.n_characters, self.n_edges = c + len(codes), e + len(last)
+
+    def sample(self, texts: list[str], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids of non-empty texts, one after the other, and how many each
+        text has."""
+        split = [text.split(" ") for text in texts]
+        words = set(chain.from_iterable(split))
+        if new := words.difference(self.ends):
+            self.learn(list(new))
+            if words.difference(self.ends):  # the tables were full and start anew
+                self.forget(0, 0)
+                self.learn(list(words))
+        lengths = np.array([len(words) for words in split])
+        state = np.fromiter(map(self.ends.__getitem__, chain.from_iterable(split)), np.int64, int(lengths.sum()))
 
         # Backward: all words of all texts draw their next piece at once.
-        active, state = np.arange(len(word)), ends[word] - 1
-        place = np.arange(len(word)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        active, step, drawn = np.arange(len(state)), 0, []
+        place = active - np.repeat(np.cumsum(lengths) - lengths, lengths)
         seed = mixed(np.repeat(seeds, lengths) + mixed(place.astype(np.uint64)))
-        drawn, step = [], 0
+        size = np.zeros(len(state), dtype=np.int64)
         while len(active):
             u = (mixed(seed[active] + np.uint64(step)) >> np.uint64(11)) * 2.0 ** -53
-            edge, above = heads[state], np.arange(len(active))
-            while len(above := above[u[above] >= share[edge[above]]]):
+            edge, above = self.heads[state], np.arange(len(active))
+            while len(above := above[u[above] >= self.share[edge[above]]]):
                 edge[above] += 1
-            drawn.append((active, edge))
-            more = ~opens[edge]
-            active, state, step = active[more], first[edge[more]] - 1, step + 1
+            piece, state, width = self.piece[edge], self.first[edge], np.ones(len(edge), dtype=np.int64)
+            lost = np.flatnonzero(piece < 0)
+            spelled, width[lost] = utf8_bytes(-1 - piece[lost])
+            size[active] += width
+            drawn.append((active, piece, width, lost, spelled))
+            more = state >= 0
+            active, state, step = active[more], state[more], step + 1
 
         # Words were drawn from their ends; put their pieces in reading order.
-        width, lost = np.ones(len(last), dtype=np.int64), np.flatnonzero(piece < 0)
-        spelled, width[lost] = utf8_bytes(codes[last[lost]])
-        size = np.zeros(len(word), dtype=np.int64)
-        for who, edge in drawn:
-            size[who] += width[edge]
         after = np.cumsum(size)
         ids = np.empty(int(after[-1]), dtype=np.int32)
-        for who, edge in drawn:
-            after[who] -= width[edge]
-            whole = piece[edge] >= 0
-            ids[after[who[whole]]] = piece[edge[whole]]
+        for who, piece, width, lost, spelled in drawn:
+            after[who] -= width
+            ids[after[who]] = piece
             for k in range(4):
-                part = ~whole & (width[edge] > k)
-                ids[after[who[part]] + k] = self.byte_ids[spelled[np.searchsorted(lost, edge[part]), k]]
+                part = lost[width[lost] > k]
+                ids[after[who[part]] + k] = self.byte_ids[spelled[width[lost] > k, k]]
         return ids, np.add.reduceat(size, np.cumsum(lengths) - lengths)
 
 
@@ -226,8 +255,9 @@ def decoded_pieces(ids: Column, model_path: str) -> Column:
     null."""
     @arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spelling = piece_lattice(model_path).spelling
-        return pa.array([None if row is None else b"".join(map(spelling.__getitem__, row))[1:].decode("utf-8", "replace")
-                         for row in (r.as_py() for r in rows)], pa.string())
+        spell, flat = piece_lattice(model_path).spelling.__getitem__, rows.flatten().to_numpy().tolist()
+        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
+        texts = [b"".join(map(spell, flat[a:b]))[1:].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
 
     return decode(ids)
