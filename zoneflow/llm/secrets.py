@@ -131,6 +131,6 @@ def redact_secrets(documents: DataFrame, owner: str, repository: str) -> DataFra
     clean = F.aggregate(F.filter("spans", lambda s: s["live"]), F.struct(F.lit(0).alias("end"), F.lit("").alias("text")),
                         cut, lambda state: F.concat(state["text"], F.substring(body, state["end"] + 1, F.length(body))))
     redacted = scanned.join(judged_spans(scanned), "row", "left").select(
-        "document.*", F.when(F.exists("spans", lambda s: s["live"]), clean).otherwise(body).alias("clean"))
-    columns = [F.col("clean").alias("text") if c == "text" else F.col(c) for c in documents.columns]
+        "document", F.when(F.exists("spans", lambda s: s["live"]), clean).otherwise(body).alias("clean"))
+    columns = [(F.col("clean") if c == "text" else F.col("document").getField(c)).alias(c) for c in documents.columns]
     return documents.filter(~suspect).unionByName(redacted.select(columns))
