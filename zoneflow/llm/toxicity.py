@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,7 +27,7 @@ REJECT_SCORE = 0.3
 # Word beginnings considered as insults have this many letters.
 STEM_LETTERS = range(4, 12)
 MAX_STEMS = 2_000
-# An insult's documents are toxic at least this many times as often as others.
+# Toxic documents hold an insult at least this many times as often as others.
 MIN_RATIO = 8.0
 
 INSULTS = {"idiot", "moron", "imbecile", "scum", "bastard", "asshole", "loser", "pathetic", "worthless", "disgusting"}
@@ -99,50 +100,71 @@ class ClauseGrammar:
 
 
 def stem_counts(sample: DataFrame) -> DataFrame:
-    """How many toxic and other documents of ``sample`` hold each word beginning."""
+    """How many toxic and other documents of ``sample`` hold each word
+    beginning, in one word (toxic, other) and in several different ones
+    (often_toxic, often_other)."""
 
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, target in zip(batch.column("text"), batch.column("target")):
                 words = set(WORD.findall(text.as_py().lower()))
-                found = list({w[:n] for w in words for n in STEM_LETTERS if n <= len(w)})
+                found = Counter(w[:n] for w in words for n in STEM_LETTERS if n <= len(w))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, pa.string()), pa.array([target.as_py()] * len(found), pa.int32())],
-                    names=["stem", "target"])
+                    [pa.array(list(found), pa.string()), pa.array([target.as_py()] * len(found), pa.int32()),
+                     pa.array([int(count > 1) for count in found.values()], pa.int32())],
+                    names=["stem", "target", "often"])
 
-    return sample.mapInArrow(stems, "stem string, target int").groupBy("stem").agg(
-        F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("other"))
+    return sample.mapInArrow(stems, "stem string, target int, often int").groupBy("stem").agg(
+        F.sum("target").alias("toxic"), F.sum(1 - F.col("target")).alias("other"),
+        F.sum(F.col("often") * F.col("target")).alias("often_toxic"),
+        F.sum(F.col("often") * (1 - F.col("target"))).alias("often_other"))
+
+
+def log_ratio(held_toxic: Column, held_other: Column, toxic: int, other: int) -> Column:
+    """Log of how much more often toxic documents have something than others."""
+    return F.log(((held_toxic + 0.5) / (toxic + 1)) / ((held_other + 0.5) / (other + 1)))
+
+
+def evidence(held_toxic: Column, held_other: Column, toxic: int, other: int) -> Column:
+    """Log-likelihood ratio of something marking toxic documents, 0 if it
+    does not do so ``MIN_RATIO`` times as often."""
+    n, share = held_toxic + held_other, toxic / (toxic + other)
+    marks = (held_toxic > 0) & (log_ratio(held_toxic, held_other, toxic, other) >= math.log(MIN_RATIO))
+    return F.when(marks, held_toxic * F.log(held_toxic / n / share) + F.when(
+        held_other > 0, held_other * F.log(held_other / n / (1 - share))).otherwise(0.0)).otherwise(0.0)
 
 
 def learned_stems(sample: DataFrame, toxic: int, other: int) -> dict[str, float]:
     """Word beginnings that mark toxic documents, with their log odds.
 
     A beginning counts if its log-likelihood ratio exceeds what the best of all
-    beginnings would reach by chance.  Of beginnings that extend each other the
-    one with more evidence stays, the longer one on a tie.
+    beginnings would reach by chance.  Some mark a document only if several
+    words have them, as clean texts hold one by accident; they need half the
+    usual ratio in single use, which then weighs less.  Of beginnings that extend each other the one with more
+    evidence stays, the longer one on a tie.
     """
-    counts, share = stem_counts(sample), toxic / (toxic + other)
-    n = F.col("toxic") + F.col("other")
-    ratio = ((F.col("toxic") + 0.5) / (toxic + 1)) / ((F.col("other") + 0.5) / (other + 1))
-    evidence = (F.col("toxic") * F.log(F.col("toxic") / n / share)
-                + F.when(F.col("other") > 0, F.col("other") * F.log(F.col("other") / n / (1 - share))).otherwise(0.0))
+    once, often = (F.col("toxic"), F.col("other")), (F.col("often_toxic"), F.col("often_other"))
     # A labelled text has some thousands of beginnings; chance allows for that many per document.
     least = math.log(1000.0 * (toxic + other))
-    found = (counts.filter(F.col("toxic") > 0).select("stem", F.log(ratio).alias("weight"), evidence.alias("evidence"))
-             .filter((F.col("weight") >= math.log(MIN_RATIO)) & (F.col("evidence") > least))
-             .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect())
+    found = (stem_counts(sample).select(
+        "stem", log_ratio(*once, toxic, other).alias("weight"),
+        evidence(*once, toxic, other).alias("alone"), evidence(*often, toxic, other).alias("together"))
+        .withColumn("evidence", F.greatest("alone", "together"))
+        .filter((F.col("weight") >= math.log(MIN_RATIO / 2)) & (F.col("evidence") > least))
+        .orderBy(F.desc("evidence"), F.desc(F.length("stem")), "stem").limit(MAX_STEMS).collect())
     varied = varied_stems(sample, {row.stem: row.weight for row in found}, least)
     chosen: dict[str, float] = {}
     for row in found:
-        if row.stem in varied and not any(row.stem.startswith(s) or s.startswith(row.stem) for s in chosen):
+        if varied.get((row.stem, row.alone <= least)) and not any(row.stem.startswith(s) or s.startswith(row.stem) for s in chosen):
             chosen[row.stem] = row.weight
     return chosen
 
 
-def varied_stems(sample: DataFrame, stems: dict[str, float], least: float) -> set[str]:
-    """Those of at most ``MAX_STEMS`` stems that toxic documents use after
-    enough different words.  Copies of one toxic text repeat all of its words,
-    but each after the same word."""
+def varied_stems(sample: DataFrame, stems: dict[str, float], least: float) -> dict[tuple[str, bool], bool]:
+    """Which of at most ``MAX_STEMS`` stems toxic documents use in enough
+    different places: by (stem, False) after different words, by (stem, True)
+    in different words as well.  Copies of one toxic text repeat all of its
+    words, but the same ones and each after the same word."""
     lexicon = ClauseGrammar(stems)
 
     def uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,13 +173,15 @@ def varied_stems(sample: DataFrame, stems: dict[str, float], least: float) -> se
             for text in batch.column("text"):
                 words = WORD.findall(text.as_py().lower())
                 known = {w: [w[:n] for n in STEM_LETTERS if w[:n] in stems] for w in set(words) if lexicon.insult(w)}
-                found.update((stem, before) for before, w in zip(["", *words], words) if w in known for stem in known[w])
-            yield pa.RecordBatch.from_arrays([pa.array([pair[k] for pair in found], pa.string()) for k in (0, 1)],
-                                             names=["stem", "before"])
-
-    counts = (sample.filter("target = 1").mapInArrow(uses, "stem string, before string").distinct()
-              .groupBy("stem").count().filter(F.col("count") >= least / math.log(MIN_RATIO)))
-    return {row.stem for row in counts.collect()}
+                found.update((stem, before, w) for before, w in zip(["", *words], words) if w in known for stem in known[w])
+            yield pa.RecordBatch.from_arrays([pa.array([use[k] for use in found], pa.string()) for k in range(3)],
+                                             names=["stem", "before", "word"])
+
+    counts = (sample.filter("target = 1").mapInArrow(uses, "stem string, before string, word string")
+              .groupBy("stem").agg(F.count_distinct("before").alias("places"), F.count_distinct("word").alias("words")))
+    enough = least / math.log(MIN_RATIO)
+    return {(row.stem, several): row.places >= enough and (row.words >= enough or not several)
+            for row in counts.collect() for several in (False, True)}
 
 
 def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, rounds: int = 50) -> np.ndarray:
