@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from weakref import WeakKeyDictionary
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,21 +15,19 @@ BROADCAST_MAX_ROWS = 2_000_000
 # bound on their in-memory size for the numeric and short-text columns here).
 BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
-# Results of earlier checks, per session and semantic plan: dimension tables
-# are fixed catalogues, so one count per session is enough.
-_SIZE_CHECKS: dict[tuple[str, int, int, int], bool] = {}
-
-
-_FACTS: dict[tuple[str, str, int], object] = {}
+# What is known about each DataFrame in use.  A DataFrame lists its files when
+# it is made, so what was found out about it holds as long as it lives; a table
+# that is read again is looked at again.
+_FACTS: WeakKeyDictionary[DataFrame, dict[str, object]] = WeakKeyDictionary()
 
 
 def table_fact(df: DataFrame, name: str, compute):
-    """``compute(df)`` -- a small fact about a fixed catalogue, such as its
-    widest polygon -- computed once per session and logical plan."""
-    key = (df.sparkSession.sparkContext.applicationId, name, df.semanticHash())
-    if key not in _FACTS:
-        _FACTS[key] = compute(df)
-    return _FACTS[key]
+    """``compute(df)`` -- a small fact about a catalogue, such as its widest
+    polygon -- computed once for each DataFrame object."""
+    facts = _FACTS.setdefault(df, {})
+    if name not in facts:
+        facts[name] = compute(df)
+    return facts[name]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
@@ -37,14 +37,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
 
     One pass over at most ``max_rows + 1`` rows of an already projected
     dimension table measures both, so the check costs far less than the
-    shuffle it avoids; its result is remembered for the session and the same
-    logical plan.
+    shuffle it avoids.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), max_rows, max_bytes)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        rows, size = df.limit(max_rows + 1).agg(
-            F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
-        small = rows <= max_rows and size <= max_bytes
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df
+    rows, size = df.limit(max_rows + 1).agg(
+        F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df

@@ -24,7 +24,7 @@ _SHAPE = ["min_x", "min_y", "max_x", "max_y", "is_rect", "polygon"]
 
 def scenario_venues(scenarios: DataFrame) -> DataFrame:
     """(scenario_id, venue_id), broadcast when small enough."""
-    return broadcast_if_small(scenarios.select("scenario_id", "venue_id"))
+    return table_fact(scenarios, "venues", lambda s: broadcast_if_small(s.select("scenario_id", "venue_id")))
 
 
 def with_venue(positions: DataFrame, scenarios: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
                    F.coalesce(F.col("x"), F.lit(float("nan"))).alias("x"),
                    F.coalesce(F.col("y"), F.lit(float("nan"))).alias("y"), *keep))
     k = max_vertices(zones)
-    zg = broadcast_if_small(zone_edge_table(zones, k))
+    zg = zone_edge_table(zones, k)
     x, y = F.col("x"), F.col("y")
     in_box = ((x > F.col("z_min_x")) & (x < F.col("z_max_x"))
               & (y > F.col("z_min_y")) & (y < F.col("z_max_y")))
@@ -59,18 +59,18 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
 
 
 def zone_edge_table(zones: DataFrame, k: int) -> DataFrame:
-    """Zone bounds, rectangle flag and ``k`` unrolled edges, built once per
-    session and catalogue."""
+    """Zone bounds, rectangle flag and ``k`` unrolled edges, broadcast when
+    small enough; built once for each ``zones``."""
     def build(z: DataFrame) -> DataFrame:
-        return zone_geometry(z).select(F.col("venue_id").alias("z_venue_id"), "zone_name", "zone_order",
-                                       *[F.col(c).alias(f"z_{c}") for c in _SHAPE if c != "polygon"],
-                                       *edge_columns(F.col("polygon"), k))
+        return broadcast_if_small(zone_geometry(z).select(
+            F.col("venue_id").alias("z_venue_id"), "zone_name", "zone_order",
+            *[F.col(c).alias(f"z_{c}") for c in _SHAPE if c != "polygon"], *edge_columns(F.col("polygon"), k)))
     return table_fact(zones, f"zone_edges_{k}", build)
 
 
 def max_vertices(zones: DataFrame) -> int:
     """Largest vertex count in the zone catalogue (one number from a small table)."""
-    return table_fact(zones.select("polygon"), "max_vertices",
+    return table_fact(zones, "max_vertices",
                       lambda z: int(z.agg(F.max(F.size("polygon"))).first()[0] or 3))
 
 

@@ -17,8 +17,8 @@ CATALOG_COLUMNS = ["venue_id", "zone_order", "zone_name", "zone_type", "area_sqm
 def zone_geometry(zones: DataFrame) -> DataFrame:
     """Zones with area (2 places), bounds and a rectangle flag for fast containment.
 
-    Built once per session and catalogue: the expressions are large, and
-    every job over the same catalogue reuses the same plan.
+    Built once for each ``zones``: the expressions are large, and a job
+    needs them several times.
     """
     return table_fact(zones, "zone_geometry", _zone_geometry)
 
