@@ -21,6 +21,17 @@ from zoneflow.schemas import SNAPSHOT_FEATURES
 
 # Header spellings of the lag columns in exported files.
 HEADER_ALIASES = {"count_t_1": "count_t-1", "density_t_1": "density_t-1", "flow_in_t_1": "flow_in_t-1"}
+# Stand for the line ends inside quoted fields while a file is split into lines.
+LINE_ENDS, STAND_INS = "\r\n", "\ue000\ue001"
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def _whole_fields(text: Column) -> Column:
+    """``text`` with line ends only between its records.  Every second part
+    between quotes is quoted, as a doubled quote adds an empty part."""
+    parts = F.transform(F.split(text, '"'), lambda part, k: F.when(
+        k % 2 == 1, F.translate(part, LINE_ENDS, STAND_INS)).otherwise(part))
+    return F.array_join(parts, '"')
 
 
 def _first_line(text: Column) -> Column:
@@ -32,7 +43,7 @@ def widest_header(exports: DataFrame) -> int:
     line plus one (a quoted comma only overstates it).  One number from a
     one-row-per-file table."""
     def compute(df: DataFrame) -> int:
-        width = df.agg(F.max(F.size(F.split(_first_line(F.col("csv_text")), ",")))).first()[0]
+        width = df.agg(F.max(F.size(F.split(_first_line(_whole_fields(F.col("csv_text"))), ",")))).first()[0]
         return max(int(width or 1), 1)
     return table_fact(exports.select("csv_text"), "widest_header", compute)
 
@@ -40,8 +51,8 @@ def widest_header(exports: DataFrame) -> int:
 def csv_fields(line: Column, width: int) -> Column:
     """The first ``width`` fields of one CSV line (standard double-quote quoting) as an array."""
     schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]).simpleString()
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "escape": '"'})
+    return F.array(*[F.translate(parsed[f"c{i}"], STAND_INS, LINE_ENDS) for i in range(width)])
 
 
 def parse_number(text: Column, kind: str) -> Column:
@@ -49,7 +60,8 @@ def parse_number(text: Column, kind: str) -> Column:
 
     Integer columns accept integral values only (``3`` or ``3.0``).
     """
-    d = F.trim(text).try_cast("double")
+    text = F.trim(text)
+    d = F.when(text.rlike(NUMBER), text.try_cast("double"))
     d = F.when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit(None)).otherwise(d)
     if kind == "double":
         return d
@@ -67,7 +79,7 @@ def _field(name: str) -> Column:
 def merge_feature_exports(exports: DataFrame) -> DataFrame:
     """One row per data line of every file, in the snapshot layout plus ``source_file``."""
     width = widest_header(exports)
-    lines = exports.select(
+    lines = exports.withColumn("csv_text", _whole_fields(F.col("csv_text"))).select(
         "file_name", csv_fields(_first_line(F.col("csv_text")), width).alias("header"),
         F.posexplode(F.split(F.col("csv_text"), r"\r?\n")).alias("line_no", "line"))
     rows = (lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
