@@ -134,10 +134,10 @@ def _parse_batches(batches):
         valid, error, docs = [], [], []
         for body in pdf["body"]:
             try:
-                doc = validate_document(body)
-                valid.append(True), error.append(None), docs.append(_to_json(doc))
-            except ValueError as exc:
-                valid.append(False), error.append(str(exc) or "invalid document"), docs.append(None)
+                doc = _to_json(validate_document(body))
+                valid.append(True), error.append(None), docs.append(doc)
+            except Exception as exc:  # whatever a document holds, the others go on
+                valid.append(False), error.append(str(exc) or type(exc).__name__), docs.append(None)
         yield pd.DataFrame({"doc_id": pdf["doc_id"], "path": pdf["path"], "valid": valid,
                             "error": error, "doc_json": docs})
 
