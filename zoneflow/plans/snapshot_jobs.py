@@ -33,7 +33,7 @@ def ping_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None
         return clean
     ping_source.write_quarantine(ping_source.quarantined_pings(raw, scen), out_dir)
     ping_source.write_clean_pings(clean, out_dir)
-    written = spark.read.parquet(f"{out_dir}/clean_pings")
+    written = spark.read.schema(clean.schema).parquet(f"{out_dir}/clean_pings")
     return written.select(*ping_source.PING_COLUMNS)
 
 
@@ -90,7 +90,7 @@ def minute_snapshot_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     if out_dir is None:
         return minutes
     write_minute_snapshots(minutes, out_dir)
-    return spark.read.parquet(f"{out_dir}/minute_snapshots").select(*minutes.columns)
+    return spark.read.schema(minutes.schema).parquet(f"{out_dir}/minute_snapshots").select(*minutes.columns)
 
 
 def labelled_features_from(inp: SnapshotInputs) -> DataFrame:
