@@ -107,9 +107,9 @@ def test_repeated_lines_equal_brute_force(documents):
         fresh = "".join(rng.choices("abcdefgh ", k=rng.randrange(15, 40)))
         lines.append(edited(rng, rng.choice(lines), rng.randrange(4)) if lines and rng.random() < 0.6 else fresh)
     texts = ["\n".join(lines[k:k + 4]) for k in range(0, len(lines), 4)]
-    places = {(d, n): line for d, text in enumerate(texts, 1) for n, line in enumerate(text.split("\n")) if len(line) >= 20}
-    least = smallest_reachable(places, lambda a, b: abs(len(places[a]) - len(places[b])) <= 2
-                               and plain_distance(places[a], places[b]) <= 2)
+    places = {(d, n): line for d, text in enumerate(texts, 1) for n, line in enumerate(text.split("\n"))}
+    least = smallest_reachable(places, lambda a, b: places[a] == places[b] or min(len(places[a]), len(places[b])) >= 20
+                               and abs(len(places[a]) - len(places[b])) <= 2 and plain_distance(places[a], places[b]) <= 2)
     wanted = {d: "\n".join(line for n, line in enumerate(text.split("\n")) if least.get((d, n), (d, n)) == (d, n))
               for d, text in enumerate(texts, 1)}
     found = line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()
@@ -124,6 +124,12 @@ def test_a_line_in_every_document_stays_once(documents):
     assert sorted(r.text.split("\n")[-1] for r in found) == sorted(f"number {k}" for k in range(300))
 
 
+def test_short_lines_repeat_if_equal_and_blank_lines_stay(documents):
+    texts = ["Yes.\n\nFirst.", "Yes.\n\n \u3000\nYet.", "\n \u3000\nYes."]
+    found = line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()
+    assert {r.doc_id: r.text for r in found} == {1: texts[0], 2: "\n \u3000\nYet.", 3: "\n \u3000"}
+
+
 def test_line_dedup_keeps_odd_rows(odd_documents):
     found = line_dedup.without_repeated_lines(odd_documents, "doc_id")
     assert found.columns == [c for c in odd_documents.columns if c != "repeats"] + ["repeats"]

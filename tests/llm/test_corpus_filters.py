@@ -94,3 +94,9 @@ def test_pipeline_packs_clean_documents(spark, sf001):
     assert 0.3 * documents.count() < kept.count() < documents.count()
     toxic = jobs.document_toxicity(spark, sf001).filter("predicted = 1")
     assert kept.join(toxic, "doc_id").isEmpty()
+
+
+def test_copies_with_short_and_blank_lines_are_dropped(spark, documents):
+    text = "A line that is long enough to be compared.\nYes.\n\t\n\u3000\n"
+    kept = corpus_pipeline.drop_repeated_lines(spark, documents([text, text, "", "\t"]), "")
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: text, 3: "", 4: "\t"}

@@ -21,8 +21,11 @@ from zoneflow.llm.graph import broadcast_if_small, connected_components, local_r
 from zoneflow.session import materialize
 
 MAX_EDITS = 2
-# Shorter lines ("Yes.", "}") say too little to count as copies; they stay.
+# Shorter lines are copies only if they are equal: with so few characters, an
+# edit or two makes another line ("Yes." and "Yet.").
 MIN_CHARACTERS = 20
+# Also finds the white space of other scripts.
+NOT_BLANK = r"(?U)\S"
 BLOCK_ROWS = 4_096
 HASH_SEED = 42
 
@@ -190,14 +193,15 @@ def repeated_lines(documents: DataFrame, key: str, edits: int = MAX_EDITS, short
 
     Lines at most ``edits`` characters apart, directly or by chains, form a
     class; its first line by ``key`` and number stays.  Lines under ``shortest``
-    characters belong to no class.  Returns ``key`` and ``repeats`` for documents
+    characters form one only with equal lines, and blank ones, which separate
+    paragraphs, form none.  Returns ``key`` and ``repeats`` for documents
     that have such lines.  Rows that share a key, null included, count as one
     document, so copies of a row keep the same lines.  Null and empty texts have
     none.
     """
     lines = materialize(
         documents.select(F.col(key).alias("key"), F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .filter(F.length("text") >= shortest)
+        .filter((F.length("text") >= shortest) | F.col("text").rlike(NOT_BLANK))
         .select(F.struct("key", "number").alias("place"), F.xxhash64("text").alias("line"),
                 F.crc32(F.col("text").cast("binary")).alias("check")))
     roots = connected_components(line_links(documents, edits, shortest)).select(F.col("node").alias("line"), "root")
