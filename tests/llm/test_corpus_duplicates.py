@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -124,6 +125,34 @@ def test_a_line_in_every_document_stays_once(documents):
     assert sorted(r.text.split("\n")[-1] for r in found) == sorted(f"number {k}" for k in range(300))
 
 
+def test_long_lines_may_differ_in_a_share_of_their_words(documents):
+    rng, lines = random.Random(6), []
+    vocabulary = [rng.choice(["word", "\u00e9t\u00e9", "longer"]) + str(k) for k in range(400)]
+    for _ in range(150):
+        line = list(rng.choice(lines)) if lines and rng.random() < 0.7 else rng.choices(vocabulary, k=rng.randrange(17, 70))
+        for _ in range(rng.randrange(5) if len(lines) % 2 else 1):
+            k = rng.randrange(len(line))
+            line[k:k + rng.randrange(2)] = rng.choices(vocabulary, k=rng.randrange(2))
+        lines.append(line)
+    texts = dict(enumerate(map(" ".join, lines), 1))
+    least = smallest_reachable(texts, lambda a, b: line_dedup.edit_distance(texts[a], texts[b], 2) <= 2 or plain_distance(
+        lines[a - 1], lines[b - 1]) <= max(len(lines[a - 1]), len(lines[b - 1])) // 20)
+    found = line_dedup.without_repeated_lines(documents(list(texts.values())), "doc_id").collect()
+    assert {r.doc_id for r in found if not r.repeats} == {k for k in texts if least[k] == k}
+    assert 20 < sum(r.repeats for r in found) < 130
+
+
+def test_words_are_hashed_as_they_are_split():
+    lines = ["\u6f22\u5b57 and\u3042 na\u00efve", " \u3000 ", "and  na\u00efve\u3000\u5b57\u00a0", "x", "and"]
+    split = [["\u6f22", "\u5b57", "and", "\u3042", "na\u00efve"], [], ["and", "na\u00efve", "\u5b57"], ["x"], ["and"]]
+    assert [line_dedup.words(line) for line in lines] == split
+    characters = np.array([ord(c) for line in lines for c in line], dtype=np.uint32)
+    hashes, counts = line_dedup.word_hashes(characters, np.array([len(line) for line in lines]))
+    assert counts.tolist() == [len(line) for line in split]
+    pairs = set(zip([word for line in split for word in line], hashes.tolist()))
+    assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs}) == 6
+
+
 def test_short_lines_repeat_if_equal_and_blank_lines_stay(documents):
     texts = ["Yes.\n\nFirst.", "Yes.\n\n \u3000\nYet.", "\n \u3000\nYes."]
     found = line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()

@@ -3,12 +3,18 @@
 Two lines within k edits share one of k + 1 segments of the shorter one, moved
 by as many places as edits lie before it.  So each line is indexed by its
 segments and probed by the substrings that can match those of lines at most k
-characters shorter.  Lines that share a segment are compared by banded
-bit-parallel edit distance.
+characters shorter.
+
+Longer lines may also differ in a share of their words.  Such lines have some
+words in a row in common, so each is indexed by the smallest hash of every
+window of that many words.
+
+Lines that share a key are compared by banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,14 +30,30 @@ MAX_EDITS = 2
 # Shorter lines are copies only if they are equal: with so few characters, an
 # edit or two makes another line ("Yes." and "Yet.").
 MIN_CHARACTERS = 20
+# Lines are copies, too, if at most one word in this many was edited.
+WORDS_PER_EDIT = 20
+# Words in a row that two such lines share at least: 19 equal words of 20, in two
+# parts.  Longer lines share more.
+COMMON_WORDS = 10
+GRAM_WORDS = 5
+# Scripts without spaces between words count by characters.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(f"(?!\\s)[{UNSPACED}]|[^\\s{UNSPACED}]+")
+# By code point: 1 for white space, 2 for scripts without spaces, 0 for others.
+CHARACTER_KINDS = np.zeros(0x110000, dtype=np.uint8)
+CHARACTER_KINDS[[c for c in range(0x3001) if chr(c).isspace()]] = 1
+for low, high in re.findall("(.)-(.)", UNSPACED):
+    CHARACTER_KINDS[ord(low):ord(high) + 1] = np.where(CHARACTER_KINDS[ord(low):ord(high) + 1] == 1, 1, 2)
+FACTOR = 0x9E3779B97F4A7C15
+BLOCK_CHARACTERS = 1_000_000
 # Also finds the white space of other scripts.
 NOT_BLANK = r"(?U)\S"
 BLOCK_ROWS = 4_096
 HASH_SEED = 42
 
 
-def edit_distance(a: str, b: str, most: int) -> int:
-    """Edit distance of two strings, or ``most`` + 1 if it is larger.
+def edit_distance(a: str | list[str], b: str | list[str], most: int) -> int:
+    """Edit distance of two strings or lists of words, or ``most`` + 1 if it is larger.
 
     Only the 2 * ``most`` + 1 diagonals around the main one matter.  Their
     column of differences fits one number, and a few bitwise operations move it
@@ -94,105 +116,202 @@ def line_hash(line: str) -> int:
     return xxhash.xxh64_intdigest(line.encode(), HASH_SEED)
 
 
-def segment_keys(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
-    """One row per different line of a task and substring probed: key, line
-    (hash), marks and own.
+def words(line: str) -> list[str]:
+    return line.split() if line.isascii() else WORD.findall(line)
+
+
+def parity_marks(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """One bit for each of 64 classes of codes, set if a line has an odd number
+    of them.  An edit changes two bits at most, which rules out most lines that
+    merely share a key."""
+    bits = np.uint64(1) << (codes.astype(np.uint64) & np.uint64(63))
+    return np.bitwise_xor.reduceat(bits, np.cumsum(lengths) - lengths)
+
+
+def word_hashes(characters: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words (see ``words``) of joined lines, and how many words each
+    line has.  All lines are taken at once, as splitting them costs far more."""
+    kind = CHARACTER_KINDS[characters]
+    first = np.cumsum(lengths) - lengths
+    cut = np.append(True, (kind[1:] != kind[:-1]) | (kind[1:] == 2))
+    cut[first] = True
+    starts = np.flatnonzero(cut & (kind != 1))
+    counts = np.diff(np.append(np.searchsorted(starts, first), len(starts)))
+    if not len(starts):
+        return np.zeros(0, dtype=np.uint64), counts
+    # A polynomial of the characters; the powers grow along the whole text and
+    # are taken back to the start of each word.
+    factors = np.full((2, len(characters)), [[FACTOR], [pow(FACTOR, -1, 1 << 64)]], dtype=np.uint64)
+    powers, inverses = np.multiply.accumulate(factors, axis=1)
+    values = np.where(kind == 1, 0, characters + np.uint64(1)) * powers
+    codes = np.add.reduceat(values, starts) * inverses[starts]
+    codes = (codes ^ codes >> np.uint64(32)) * np.uint64(FACTOR)
+    return codes ^ codes >> np.uint64(29), counts
 
-    ``marks`` has one bit for each of 64 classes of characters, set if the line
-    has an odd number of them.  An edit changes two bits at most, which rules
-    out most lines that merely share a segment.
+
+def word_keys(codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of lines given by the hashes of their words (``COMMON_WORDS`` at least),
+    the number of the line of each key, and the marks of each line.
+
+    Lines that share ``COMMON_WORDS`` words in a row share a key.
+    """
+    grams = codes[:len(codes) - GRAM_WORDS + 1].copy()
+    for k in range(1, GRAM_WORDS):
+        grams = grams * np.uint64(FACTOR) + codes[k:k + len(grams)]
+    count = len(codes) - COMMON_WORDS + 1
+    lowest = np.minimum.reduce([grams[k:k + count] for k in range(COMMON_WORDS - GRAM_WORDS + 1)])
+    owner = np.repeat(np.arange(len(lengths)), lengths)
+    inside = owner[:count] == owner[COMMON_WORDS - 1:]
+    fresh = np.append(True, (lowest[1:] != lowest[:-1]) | (owner[1:count] != owner[:count - 1]))
+    chosen = np.flatnonzero(inside & fresh)
+    return lowest[chosen], owner[chosen], parity_marks(codes, lengths)
+
+
+def line_keys(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
+    """One row per different line of a task and key: key, line (hash), marks,
+    size and own.
+
+    ``size`` is the number of words for keys made of words, and minus the number
+    of characters for segments.  Lines meet by a key that one of them has as its
+    ``own``.
     """
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plans: dict[int, list] = {}
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
-            lines = {line for text in batch.column("text").to_pylist() if text for line in text.split("\n")
-                     if len(line) >= shortest}
+            lines = list({line for text in batch.column("text").to_pylist() if text for line in text.split("\n")
+                          if len(line) >= shortest})
             if not lines:
                 continue
             lengths = np.array([len(line) for line in lines])
-            codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) & np.uint32(63)
-            marks = np.bitwise_xor.reduceat(np.uint64(1) << codes.astype(np.uint64), np.cumsum(lengths) - lengths)
-            rows, own, sizes = [], [], []
+            characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+            marks = parity_marks(characters, lengths)
+            rows, own, counts = [], [], []
             for line in lines:
                 plan = plans.get(len(line))
                 if plan is None:
                     plan = plans[len(line)] = probes(len(line), edits, shortest)
                 rows.extend([digest(line[a:b], seed) for a, b, seed, _ in plan])
                 own.extend([mine for *_, mine in plan])
-                sizes.append(len(plan))
+                counts.append(len(plan))
             hashes = np.array([line_hash(line) for line in lines], dtype=np.uint64)
-            columns = [np.array(rows, dtype=np.uint64), np.repeat(hashes, sizes), np.repeat(marks, sizes)]
-            yield pa.RecordBatch.from_arrays([*(pa.array(c.view(np.int64)) for c in columns), pa.array(own)],
-                                             names=["key", "line", "marks", "own"])
+            yield table(np.array(rows, dtype=np.uint64), *(np.repeat(c, counts) for c in (hashes, marks, -lengths)), own)
+            ends = np.cumsum(lengths)
+            blocks = np.flatnonzero(np.diff(ends // BLOCK_CHARACTERS)) + 1
+            for block in np.split(np.arange(len(lines)), blocks):
+                codes, sizes = word_hashes(characters[ends[block[0]] - lengths[block[0]]:ends[block[-1]]], lengths[block])
+                # A line may be an edit shorter than one that is just long enough.
+                long = sizes >= WORDS_PER_EDIT - 1
+                if long.any():
+                    found, owner, marks = word_keys(codes[np.repeat(long, sizes)], sizes[long])
+                    yield table(found, hashes[block][long][owner], marks[owner], sizes[long][owner],
+                                np.ones(len(found), dtype=bool))
+
+    def table(key, line, marks, size, own) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c.view(np.int64)) for c in (key, line, marks)), pa.array(size.astype(np.int32)), pa.array(own)],
+            names=["key", "line", "marks", "size", "own"])
 
-    return documents.select("text").mapInArrow(keys, "key bigint, line bigint, marks bigint, own boolean")
+    return documents.select("text").mapInArrow(keys, "key bigint, line bigint, marks bigint, size int, own boolean")
 
 
-def compared(rows: pa.Table, edits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows (sorted by cell) that lie within ``edits`` of an earlier one of
-    their cell, and the first row each is linked to, directly or by chains.
+def linked_rows(rows: pa.Table, edits: int, near=None) -> np.ndarray:
+    """First row that each of ``rows`` (sorted by cell) is linked to, directly or
+    by chains, within its cell.
 
-    Rows are compared with the next one, then the one after it and so on; pairs
-    that are linked already are not compared again.
+    Rows are linked if their sizes and marks allow for few enough edits and
+    ``near`` (two rows and the most edits), if given, agrees.  They are compared
+    with the next one, then the one after it and so on; pairs that are linked
+    already are not compared again.
     """
     cell, marks = rows.column("cell").to_numpy(), rows.column("marks").to_numpy().view(np.uint64)
-    texts = rows.column("text").to_pylist()
-    lengths, roots = np.array([len(t) for t in texts]), np.arange(len(texts))
-    for shift in range(1, len(texts)):
-        same = np.flatnonzero(cell[shift:] == cell[:-shift])
-        if not len(same):
+    size, roots = rows.column("size").to_numpy(), np.arange(rows.num_rows)
+    for shift in range(1, rows.num_rows):
+        a = np.flatnonzero(cell[shift:] == cell[:-shift])
+        if not len(a):
             break
-        near = same[(np.bitwise_count(marks[same] ^ marks[same + shift]) <= 2 * edits)
-                    & (np.abs(lengths[same] - lengths[same + shift]) <= edits) & (roots[same] != roots[same + shift])]
-        hits = np.array([k for k in near.tolist() if edit_distance(texts[k], texts[k + shift], edits) <= edits], dtype=int)
-        if len(hits):
-            roots = local_roots(len(texts), hits, hits + shift, roots)
-    linked = np.flatnonzero(roots != np.arange(len(texts)))
-    return linked, roots[linked]
+        a = a[roots[a] != roots[a + shift]]
+        most = np.where(size[a] < 0, edits, np.maximum(size[a], size[a + shift]) // WORDS_PER_EDIT)
+        fits = ((most > 0) & (np.abs(size[a] - size[a + shift]) <= most)
+                & (np.bitwise_count(marks[a] ^ marks[a + shift]) <= 2 * most))
+        a, most = a[fits], most[fits]
+        if near:
+            a = np.array([k for k, m in zip(a.tolist(), most.tolist()) if near(k, k + shift, m)], dtype=int)
+        if len(a):
+            roots = local_roots(len(roots), a, a + shift, roots)
+    return roots
+
+
+def whole_cells(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """Rows sorted by cell in tables of about ``block_rows`` that cut no cell."""
+    kept = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        kept = table if kept is None else pa.concat_tables([kept, table])
+        if kept.num_rows > block_rows:
+            cell = kept.column("cell").to_numpy()
+            cut = int(np.searchsorted(cell, cell[-1]))
+            if cut:
+                yield kept.slice(0, cut)
+                kept = kept.slice(cut)
+    if kept is not None and kept.num_rows:
+        yield kept
 
 
 def line_links(documents: DataFrame, edits: int = MAX_EDITS, shortest: int = MIN_CHARACTERS,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) between hashes of different lines that connect all lines at
-    most ``edits`` apart, directly or by chains."""
+    most ``edits`` characters or one word in ``WORDS_PER_EDIT`` apart, directly or
+    by chains."""
     group = Window.partitionBy("key")
     members = materialize(
-        segment_keys(documents, edits, shortest)
+        line_keys(documents, edits, shortest)
         .withColumn("first", F.min("line").over(group)).withColumn("last", F.max("line").over(group))
         .withColumn("indexed", F.max("own").over(group))
-        .filter((F.col("first") != F.col("last")) & F.col("indexed")).select("key", "line", "marks").distinct())
-    texts = (documents.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
-             .join(broadcast_if_small(members.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"]))
-    cells = meeting_cells(members, ["key"], "line", block_rows).select("cell", "line", "marks").join(texts, "line")
+        .filter((F.col("first") != F.col("last")) & F.col("indexed")).select("key", "line", "marks", "size").distinct())
+
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Lines that may be near another one, in cells named by their lines, so
+        that lines that meet by several keys are compared once."""
+        for rows in whole_cells(batches, block_rows):
+            roots, line = linked_rows(rows, edits), rows.column("line").to_numpy()
+            names = np.zeros(len(roots), dtype=np.uint64)
+            np.add.at(names, roots, line.view(np.uint64))
+            names = names[roots].view(np.int64) ^ (rows.column("size").to_numpy() < 0)
+            kept = np.flatnonzero(np.bincount(roots, minlength=len(roots))[roots] > 1)
+            yield pa.RecordBatch.from_arrays([pa.array(names[kept]), *(
+                pa.array(rows.column(c).to_numpy()[kept]) for c in ("line", "marks", "size"))],
+                names=["cell", "line", "marks", "size"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(rows: pa.Table) -> pa.RecordBatch:
-            a, b = compared(rows, edits)
-            line = rows.column("line").to_numpy()
-            return pa.RecordBatch.from_arrays([pa.array(line[a]), pa.array(line[b])], names=["a", "b"])
+        for rows in whole_cells(batches, block_rows):
+            line, size = rows.column("line").to_numpy(), rows.column("size").to_pylist()
+            texts = [text if n < 0 else words(text) for text, n in zip(rows.column("text").to_pylist(), size)]
+            parts = [set(text) for text in texts]
 
-        kept = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            kept = table if kept is None else pa.concat_tables([kept, table])
-            if kept.num_rows > block_rows:
-                cell = kept.column("cell").to_numpy()
-                cut = int(np.searchsorted(cell, cell[-1]))
-                if cut:
-                    yield links(kept.slice(0, cut))
-                    kept = kept.slice(cut)
-        if kept is not None and kept.num_rows:
-            yield links(kept)
+            def near(a: int, b: int, most: int) -> bool:
+                # An edit takes one part away and adds one at most.
+                return len(parts[a] ^ parts[b]) <= 2 * most and edit_distance(texts[a], texts[b], most) <= most
+
+            roots = linked_rows(rows, edits, near)
+            linked = np.flatnonzero(roots != np.arange(len(roots)))
+            yield pa.RecordBatch.from_arrays([pa.array(line[linked]), pa.array(line[roots[linked]])], names=["a", "b"])
 
-    return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(compare, "a bigint, b bigint")
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell")
+
+    near = materialize(by_cell(meeting_cells(members, ["key"], "line", block_rows).select("cell", "line", "marks", "size"))
+                       .mapInArrow(promising, "cell bigint, line bigint, marks bigint, size int").distinct())
+    texts = (documents.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
+             .join(broadcast_if_small(near.select("line").distinct()), "line", "left_semi").dropDuplicates(["line"]))
+    return by_cell(near.join(texts, "line")).mapInArrow(compare, "a bigint, b bigint")
 
 
 def repeated_lines(documents: DataFrame, key: str, edits: int = MAX_EDITS, shortest: int = MIN_CHARACTERS) -> DataFrame:
     """Numbers (from 0) of the lines of each document that repeat an earlier one.
 
-    Lines at most ``edits`` characters apart, directly or by chains, form a
-    class; its first line by ``key`` and number stays.  Lines under ``shortest``
+    Lines at most ``edits`` characters, or one word in ``WORDS_PER_EDIT``, apart,
+    directly or by chains, form a class; its first line by ``key`` and number stays.  Lines under ``shortest``
     characters form one only with equal lines, and blank ones, which separate
     paragraphs, form none.  Returns ``key`` and ``repeats`` for documents
     that have such lines.  Rows that share a key, null included, count as one
