@@ -44,6 +44,12 @@ def test_values_with_many_owners_are_examples(documents):
     assert clean[10] is None and clean[11] == "" and clean[12] == TEXTS[11]
 
 
+def test_values_in_many_repositories_of_one_owner_are_examples(spark):
+    rows = [(k, f"id {SHARED if k < 20 else KEY_ID}", "one") for k in range(39)]
+    found = secrets.find_secrets(spark.createDataFrame(rows, "doc_id int, text string, source string"), "doc_id", "source", "doc_id")
+    assert {r.doc_id for r in found.collect() if r.spans[0].live} == set(range(20, 39))
+
+
 def test_redaction_keeps_rows_and_columns(documents, odd_documents):
     for rows in (documents(TEXTS), odd_documents, odd_documents.limit(0)):
         clean = secrets.redact_secrets(rows, "source", "doc_id")

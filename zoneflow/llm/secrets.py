@@ -23,6 +23,8 @@ KINDS = ["assign", "access", "hex", "bare"]
 MIN_ASSIGNED = 6
 # Values that this many owners have are published examples.
 EXAMPLE_OWNERS = 3
+# So are values in this many repositories, even those of one owner.
+EXAMPLE_REPOSITORIES = 20
 # Assigned values that stand for a secret to be filled in.
 PLACEHOLDER = r"(?i)^(x+|\*+|\.+|changeme|example.*|your[_-].*|test.*|dummy.*|placeholder.*|none|null|true|false)$"
 REPLACEMENT = "[SECRET]"
@@ -75,13 +77,13 @@ def judged_spans(scanned: DataFrame) -> DataFrame:
     candidates) with their corpus-wide counts and a verdict.
 
     Returns row and spans, for rows that have candidates.  ``live`` is true for
-    values that fewer than ``EXAMPLE_OWNERS`` owners have and that are no
-    placeholders.  Bare runs count only if live and not inside another span.
+    values in fewer than ``EXAMPLE_REPOSITORIES`` repositories of fewer than
+    ``EXAMPLE_OWNERS`` owners that are no placeholders.  Bare runs count only if live and not inside another span.
     """
     spans = scanned.select("row", "owner", "repository", F.explode("candidates").alias("span")).withColumn(
         "digest", F.sha2("span.value", 256))
     counts = owner_counts(spans)
-    live = (F.col("owners") < EXAMPLE_OWNERS) & ~F.col("span.value").rlike(PLACEHOLDER)
+    live = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES) & ~F.col("span.value").rlike(PLACEHOLDER)
     rows = (spans.join(counts, "digest")
             .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                 "span.start", "span.order", "span.end", "span.kind", "digest", "owners", "repositories",
