@@ -153,6 +153,13 @@ def test_words_are_hashed_as_they_are_split():
     assert len(pairs) == len({w for w, _ in pairs}) == len({h for _, h in pairs}) == 6
 
 
+def test_shared_keys_are_summed_up_before_the_shuffle(spark):
+    rows = [(1, 7, True), (1, 8, False), (2, 7, True), (2, 7, True), (3, 7, False), (3, 8, False)]
+    found = line_dedup.shared_keys(spark.createDataFrame(rows, "key bigint, line bigint, own boolean"))
+    assert [r.key for r in found.collect()] == [1]
+    assert "partial_min" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_short_lines_repeat_if_equal_and_blank_lines_stay(documents):
     texts = ["Yes.\n\nFirst.", "Yes.\n\n \u3000\nYet.", "\n \u3000\nYes."]
     found = line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()

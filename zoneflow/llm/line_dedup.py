@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zoneflow.llm.graph import broadcast_if_small, connected_components, local_roots, meeting_cells
@@ -258,17 +258,21 @@ def whole_cells(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[
         yield kept
 
 
+def shared_keys(keys: DataFrame) -> DataFrame:
+    """Keys by which different lines meet.  Each task sums up its rows first, so
+    a key that very many lines have loads no single task."""
+    return (keys.groupBy("key").agg(F.min("line").alias("first"), F.max("line").alias("last"), F.max("own").alias("indexed"))
+            .filter((F.col("first") != F.col("last")) & F.col("indexed")).select("key"))
+
+
 def line_links(documents: DataFrame, edits: int = MAX_EDITS, shortest: int = MIN_CHARACTERS,
                block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) between hashes of different lines that connect all lines at
     most ``edits`` characters or one word in ``WORDS_PER_EDIT`` apart, directly or
     by chains."""
-    group = Window.partitionBy("key")
-    members = materialize(
-        line_keys(documents, edits, shortest)
-        .withColumn("first", F.min("line").over(group)).withColumn("last", F.max("line").over(group))
-        .withColumn("indexed", F.max("own").over(group))
-        .filter((F.col("first") != F.col("last")) & F.col("indexed")).select("key", "line", "marks", "size").distinct())
+    keys = line_keys(documents, edits, shortest)
+    members = materialize(keys.join(broadcast_if_small(materialize(shared_keys(keys))), "key")
+                          .select("key", "line", "marks", "size").distinct())
 
     def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Lines that may be near another one, in cells named by their lines, so
