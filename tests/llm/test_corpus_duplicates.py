@@ -160,6 +160,15 @@ def test_shared_keys_are_summed_up_before_the_shuffle(spark):
     assert "partial_min" in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_many_repeats_in_few_documents_are_not_broadcast(documents, monkeypatch):
+    rows = documents(["again\n" * 50])
+    for most, sent in ((50, True), (49, False)):
+        monkeypatch.setattr(line_dedup, "BROADCAST_NUMBERS", most)
+        found = line_dedup.without_repeated_lines(rows, "doc_id")
+        assert ("strategy=broadcast" in found._jdf.queryExecution().analyzed().toString()) == sent
+        assert found.first().repeats == 49
+
+
 def test_short_lines_repeat_if_equal_and_blank_lines_stay(documents):
     texts = ["Yes.\n\nFirst.", "Yes.\n\n \u3000\nYet.", "\n \u3000\nYes."]
     found = line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()

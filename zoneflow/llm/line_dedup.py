@@ -49,6 +49,8 @@ BLOCK_CHARACTERS = 1_000_000
 # Also finds the white space of other scripts.
 NOT_BLANK = r"(?U)\S"
 BLOCK_ROWS = 4_096
+# Repeats that are sent to every task; beyond, documents are shuffled to them.
+BROADCAST_NUMBERS = 2_000_000
 HASH_SEED = 42
 
 
@@ -343,8 +345,10 @@ def without_repeated_lines(documents: DataFrame, key: str, edits: int = MAX_EDIT
     """``documents`` with repeated lines cut from ``text``, and ``repeats``, the
     number of lines cut (in place of any column of that name).  All rows and
     other columns stay."""
-    found = broadcast_if_small(materialize(repeated_lines(documents, key, edits, shortest)).select(
-        F.col(key).alias("key"), "repeats"))
+    found = materialize(repeated_lines(documents, key, edits, shortest)).select(F.col(key).alias("key"), "repeats")
+    # Rows hold as many numbers as their documents have repeats, so both count.
+    numbers = found.agg(F.sum(F.size("repeats") + 1)).first()[0] or 0
+    found = F.broadcast(found) if numbers <= BROADCAST_NUMBERS else found
     rows = documents.select(F.struct("*").alias("document"))
     old = {c: F.col("document").getField(c) for c in documents.columns if c != "repeats"}
     left = F.array_join(F.filter(F.split(old["text"], "\n"), lambda line, k: ~F.array_contains("repeats", k)), "\n")
