@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bit_sliced_search, cross_polytope, line_dedup, packing, piece_sampling, quality, secrets, simhash, token_counts, toxicity
+from zoneflow.llm import bit_sliced_search, cross_polytope, line_dedup, packing, piece_sampling, quality, secrets, simhash, token_alignment, token_counts, toxicity
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 # Follows each document in a training sequence.
 DOCUMENT_END = 2
 CONTEXT_TOKENS = 2048
@@ -115,3 +116,12 @@ def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones."""
     found = line_dedup.without_repeated_lines(read_corpus(spark, tables_dir, "documents"), "doc_id")
     return found.select("doc_id", "text", "repeats")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in
+    every document."""
+    found = token_alignment.align_documents(read_corpus(spark, tables_dir, "documents"), "doc_id",
+                                            tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
+    return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
+                        F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
