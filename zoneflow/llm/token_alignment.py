@@ -21,6 +21,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +34,7 @@ from zoneflow.session import materialize
 
 # Characters of the documents that are aligned, stored and joined as one row.
 BLOCK_CHARS = 6_000_000
-# Aligned words a worker remembers, and the longest it does.
-CACHE_WORDS, CACHE_LETTERS = 300_000, 40
-WORDS_AT_ONCE = 5_000
+WORDS_AT_ONCE = 20_000
 BLANK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 # Blanks after white space, at either end or in a row do not simply part words.
@@ -43,13 +42,17 @@ ODD_BLANKS = re.compile(r"\s | $|^ ")
 WORD_START = re.compile(r"(?<=\S)(?= +[^ ])")
 
 
-class Aligned(NamedTuple):
-    """Groups of one word: their text, links as ``a << 32 | b``, and token counts."""
+class AlignedWords(NamedTuple):
+    """Alignment of some words: per word the text of its groups, its tokens and
+    its links, then all links as ``a << 32 | b``.  ``unequal`` words have none,
+    because a tokenizer changes their bytes."""
 
-    groups: str
-    links: list[int]
-    a_tokens: int
-    b_tokens: int
+    groups: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_links: np.ndarray
+    unequal: np.ndarray
+    links: np.ndarray
 
 
 def byte_of_letter() -> dict[str, int]:
@@ -60,14 +63,30 @@ def byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-def token_ends(spans: Iterable[tuple[int, int]], tokens: list[bytes]) -> list[int]:
-    """Byte at which each token ends.  A span as long as its token is exact;
-    any other shares a character with its neighbours."""
-    ends, at = [], 0
-    for (start, end), token in zip(spans, tokens):
-        at = end if end - start == len(token) else at + len(token)
-        ends.append(at)
-    return ends
+class Tokens:
+    """Tokens of some words by one tokenizer: ids, the word of each, and the
+    byte at which each ends, counted through all words.
+
+    ``starts`` and ``ends`` are the library's spans in bytes, ``word_at`` the
+    bytes where words start.  A span as long as its token's bytes is exact; any
+    other shares a character with its neighbours, so the decoded bytes of its
+    word up to there place the token.
+    """
+
+    def __init__(self, ids: np.ndarray, word: np.ndarray, starts: np.ndarray, ends: np.ndarray, word_at: np.ndarray,
+                 vocabulary: list[bytes], sizes: np.ndarray):
+        size = sizes[ids]
+        self.ids, self.word = ids, word
+        self.bytes = b"".join([vocabulary[i] for i in ids.tolist()])
+        decoded = np.concatenate(([0], np.cumsum(size)))
+        # Where each word's decoded bytes start, and the end of the last.
+        self.decoded_at = decoded[np.searchsorted(word, np.arange(len(word_at)))]
+        self.ends = np.where(ends - starts == size, ends, decoded[1:] + (word_at - self.decoded_at)[word])
+
+    def keep(self, kept: np.ndarray) -> None:
+        """Leave out the tokens of all other words."""
+        rows = kept[self.word]
+        self.ids, self.word, self.ends = self.ids[rows], self.word[rows], self.ends[rows]
 
 
 class Aligner:
@@ -82,17 +101,21 @@ class Aligner:
         self.a.no_truncation()
         self.a.no_padding()
         self.b = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-        letters = byte_of_letter()
-        self.a_bytes = {i: bytes(letters[c] for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
+        letters, vocabulary = byte_of_letter(), self.a.get_vocab(with_added_tokens=False)
+        self.a_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.a_bytes[i] = bytes(letters[c] for c in token)
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(m[1], 16)]) if self.b.is_byte(i) and (m := BYTE_PIECE.fullmatch(p))
-                        else p.replace(BLANK, " ").encode() for i, p in enumerate(pieces)]
+        self.b_bytes = [bytes([int(BYTE_PIECE.fullmatch(p)[1], 16)]) if self.b.is_byte(i) else p.replace(BLANK, " ").encode()
+                        for i, p in enumerate(pieces)]
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in v]) for v in (self.a_bytes, self.b_bytes))
+        # How ids are written within a side of a group, at its end and at a word's end.
+        self.a_text = [np.array([f"{i}{end}".encode() for i in range(len(self.a_bytes))]) for end in ",|"]
+        self.b_text = [np.array([f"{i}{end}".encode() for i in range(len(self.b_bytes))]) for end in ",;\n"]
         rules = json.loads(self.a.to_str())
         splits = rules["pre_tokenizer"] or {}
         self.by_word = (rules["normalizer"] is None and splits.get("type") == "ByteLevel" and splits.get("use_regex", True)
-                        and not any(BLANK in p.lstrip(BLANK) for p in pieces)
-                        and self.b.encode(["x  y"], return_type=int)[0][:1] == self.b.encode(["x"], return_type=int)[0])
-        self.known: dict[str, Aligned | None] = {}
+                        and not any(BLANK in p.lstrip(BLANK) for p in pieces))
 
     def words(self, text: str | None) -> list[str]:
         """Parts of ``text`` that both tokenizers treat on their own, each
@@ -105,39 +128,70 @@ class Aligner:
             return [part[1:] for part in WORD_START.split(" " + text)]
         return text.split(" ")
 
-    def align(self, words: list[str]) -> list[Aligned | None]:
-        """Alignment of each word, null where a tokenizer changes its bytes."""
-        if len(self.known) > CACHE_WORDS:
-            self.known = {}
-        found = {}
-        new = [w for w in words if w not in self.known]
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            part = new[k:k + WORDS_AT_ONCE]
-            for word, a, b in zip(part, self.a.encode_batch([" " + w for w in part], add_special_tokens=False),
-                                  self.b.encode(part, return_type="proto", num_threads=1)):
-                (self.known if len(word) <= CACHE_LETTERS else found)[word] = self._align(" " + word, a, b.pieces)
-        return [found[w] if w in found else self.known[w] for w in words]
-
-    def _align(self, text: str, a, pieces) -> Aligned | None:
-        a_ids, a_spans, b_ids = a.ids, a.offsets, [p.id for p in pieces]
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        whole = text.encode()
-        if b"".join(a_tokens) != whole or b"".join(b_tokens) != whole:
-            return None
-        if len(whole) != len(text):
-            at = np.concatenate(([0], np.cumsum([len(c.encode()) for c in text]))).tolist()
-            a_spans = [(at[start], at[end]) for start, end in a_spans]
+    def align(self, words: list[str]) -> AlignedWords:
+        """Alignment of each word, a blank put before it."""
+        parts = [self._align(words[k:k + WORDS_AT_ONCE]) for k in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+        return AlignedWords(*map(np.concatenate, zip(*parts)))
+
+    def _spelled(self, words: list[str], char_at: np.ndarray, byte_at: np.ndarray) -> tuple[Tokens, Tokens]:
+        """Tokens of ``words``, which start at characters ``char_at``.
+        ``byte_at`` gives the byte of every character."""
+
+        def flat(numbers: Iterable[int]) -> np.ndarray:
+            return np.fromiter(numbers, np.int64)
+
+        found = self.a.encode_batch([" " + w for w in words], add_special_tokens=False)
+        word = np.repeat(np.arange(len(words)), [len(e) for e in found])
+        spans = flat(chain.from_iterable(chain.from_iterable(e.offsets for e in found))).reshape(-1, 2)
+        starts, ends = byte_at[spans.T + char_at[word]]
+        ids, word_at = flat(chain.from_iterable(e.ids for e in found)), byte_at[char_at]
+        a = Tokens(ids, word, starts, ends, word_at, self.a_bytes, self.a_sizes)
+
+        found = [p.pieces for p in self.b.encode(words, return_type="proto", num_threads=1)]
+        sizes = np.array([len(p) for p in found], np.int64)
+        word = np.repeat(np.arange(len(words)), sizes)
+        pieces = flat(chain.from_iterable((p.id, p.begin, p.end) for p in chain.from_iterable(found))).reshape(-1, 3)
         # The model's spans do not count the blank that it puts first.
-        b_spans = [(p.begin + 1 if k else 0, p.end + 1) for k, p in enumerate(pieces)]
-        a_ends, b_ends = token_ends(a_spans, a_tokens), token_ends(b_spans, b_tokens)
-        groups, links, a_from, b_from = [], [], 0, 0
-        b_at = {end: k for k, end in enumerate(b_ends, 1)}
-        for a_to, end in enumerate(a_ends, 1):
-            if b_to := b_at.get(end):
-                groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
-                links.append(a_ids[a_to - 1] << 32 | b_ids[b_to - 1])
-                a_from, b_from = a_to, b_to
-        return Aligned(";".join(groups), links, len(a_ids), len(b_ids))
+        ids, starts, ends = pieces.T + np.array([[0], [1], [1]])
+        starts[(np.cumsum(sizes) - sizes)[sizes > 0]] = 0
+        return a, Tokens(ids, word, starts + word_at[word], ends + word_at[word], word_at, self.b_bytes, self.b_sizes)
+
+    def _align(self, words: list[str]) -> AlignedWords:
+        text = "".join([" " + w for w in words])
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        byte_at = np.concatenate(([0], np.cumsum(1 + (points > 0x7F) + (points > 0x7FF) + (points > 0xFFFF))))
+        char_at = np.concatenate(([0], np.cumsum([len(w) + 1 for w in words], dtype=np.int64)))
+        a, b = self._spelled(words, char_at, byte_at)
+        unequal = self._unequal(text.encode(), byte_at[char_at], a) | self._unequal(text.encode(), byte_at[char_at], b)
+        if unequal.any():
+            a.keep(~unequal)
+            b.keep(~unequal)
+        cuts, last_a, last_b = np.intersect1d(a.ends, b.ends, assume_unique=True, return_indices=True)
+        n_a, n_b, n_links = (np.bincount(w, minlength=len(words)) for w in (a.word, b.word, a.word[last_a]))
+        groups = np.full(len(words), "", object)
+        groups[n_links > 0] = self._texts(a, b, last_a, last_b, np.isin(cuts, byte_at[char_at[1:]]))
+        return AlignedWords(groups, n_a, n_b, n_links, unequal, a.ids[last_a] << 32 | b.ids[last_b])
+
+    @staticmethod
+    def _unequal(text: bytes, byte_at: np.ndarray, tokens: Tokens) -> np.ndarray:
+        """Which words, starting at the given bytes of ``text``, their tokens do
+        not spell.  ``text`` is compared as a whole first."""
+        count = len(byte_at) - 1
+        if tokens.bytes == text and np.array_equal(tokens.decoded_at, byte_at):
+            return np.zeros(count, bool)
+        at, own = byte_at.tolist(), tokens.decoded_at.tolist()
+        return np.array([text[at[k]:at[k + 1]] != tokens.bytes[own[k]:own[k + 1]] for k in range(count)], bool)
+
+    def _texts(self, a: Tokens, b: Tokens, last_a: np.ndarray, last_b: np.ndarray, word_ends: np.ndarray) -> list[str]:
+        """Groups as text, one per word.  ``last_a`` and ``last_b`` are the
+        tokens that end the groups."""
+        n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
+        kind_a, kind_b = np.zeros(len(a.ids), int), np.zeros(len(b.ids), int)
+        kind_a[last_a], kind_b[last_b] = 1, 1 + word_ends
+        written = np.empty(len(a.ids) + len(b.ids), np.result_type(*self.a_text, *self.b_text))
+        written[np.arange(len(a.ids)) + np.repeat(last_b + 1 - n_b, n_a)] = np.choose(kind_a, [t[a.ids] for t in self.a_text])
+        written[np.arange(len(b.ids)) + np.repeat(last_a + 1, n_b)] = np.choose(kind_b, [t[b.ids] for t in self.b_text])
+        return written.tobytes().replace(b"\0", b"").decode().split("\n")[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -154,27 +208,37 @@ class Codes(dict):
         return code
 
 
-def aligned_block(tool: Aligner, codes: Codes, documents: list[np.ndarray]) -> dict[str, object]:
-    """One block: its documents as numbers of words, the words' alignments and
-    the distinct pairs linked in it with their number."""
+def packed(columns: dict[str, pa.Array]) -> bytes:
+    """Arrays of any lengths as compressed bytes."""
+    row = pa.RecordBatch.from_pydict({name: pa.ListArray.from_arrays([0, len(values)], values)
+                                      for name, values in columns.items()})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, row.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(row)
+    return sink.getvalue().to_pybytes()
+
+
+def unpacked(data: pa.Buffer) -> dict[str, pa.Array]:
+    """The arrays that ``packed`` took."""
+    row = pa.ipc.open_stream(data).read_next_batch()
+    return {name: row[name].values for name in row.schema.names}
+
+
+def aligned_block(tool: Aligner, codes: Codes, keys: pa.Array, documents: list[np.ndarray]) -> dict[str, object]:
+    """One block: its documents as numbers of words with the words' alignments,
+    packed, and the distinct pairs linked in it with their number."""
     found = tool.align(list(codes))
-    unequal = np.array([f is None for f in found], bool)
-    if unequal.any():
-        documents = [d[:0] if unequal[d].any() else d for d in documents]
+    if found.unequal.any():
+        documents = [d[:0] if found.unequal[d].any() else d for d in documents]
     words = np.concatenate(documents)
-    aligned = [f or Aligned("", [], 0, 0) for f in found]
-    n_links = np.array([len(f.links) for f in aligned], np.int64)
-    pairs, link_pairs = np.unique(np.array([link for f in aligned for link in f.links], np.int64), return_inverse=True)
-    uses = np.repeat(np.bincount(words, minlength=len(aligned)), n_links)
+    pairs, link_pairs = np.unique(found.links, return_inverse=True)
+    uses = np.repeat(np.bincount(words, minlength=len(codes)), found.n_links)
     times = np.bincount(link_pairs, weights=uses, minlength=len(pairs)).astype(np.int64)
-    return {"lengths": [len(d) for d in documents], "words": words.astype("<i4").tobytes(),
-            "groups": [f.groups for f in aligned], "a_tokens": [f.a_tokens for f in aligned],
-            "b_tokens": [f.b_tokens for f in aligned], "n_links": n_links,
-            "link_pairs": link_pairs.astype("<i4").tobytes(), "pairs": pairs, "times": times}
-
-
-BLOCK = ("block bigint, keys array<{key}>, lengths array<bigint>, words binary, groups array<string>, a_tokens array<bigint>, "
-         "b_tokens array<bigint>, n_links array<bigint>, link_pairs binary, pairs array<bigint>, times array<bigint>")
+    content = packed({
+        "keys": keys, "lengths": pa.array([len(d) for d in documents], pa.int32()), "words": pa.array(words, pa.int32()),
+        "groups": pa.array(found.groups, pa.string()), "link_pairs": pa.array(link_pairs.astype(np.int32)),
+        **{name: pa.array(getattr(found, name).astype(np.int32)) for name in ("n_a", "n_b", "n_links")}})
+    return {"content": content, "pairs": pairs, "times": times}
 
 
 def align_documents(documents: DataFrame, key: str, byte_path: str, piece_path: str,
@@ -200,24 +264,24 @@ def align_documents(documents: DataFrame, key: str, byte_path: str, piece_path:
         codes, keys, found, chars = Codes(), [], [], 0
 
         def block() -> pa.RecordBatch:
-            columns = {"block": [number], "keys": pa.array([keys], pa.list_(key_type))}
-            columns |= {name: [value] for name, value in aligned_block(tool, codes, found).items()}
-            return pa.RecordBatch.from_pydict(columns)
+            columns = aligned_block(tool, codes, pa.concat_arrays(keys), found)
+            return pa.RecordBatch.from_pydict({"block": [number], **{name: [value] for name, value in columns.items()}})
 
         for batch in batches:
-            key_type = batch.schema.field("key").type
-            for key_, text in zip(batch["key"], batch["text"]):
-                words = tool.words(text.as_py())
-                keys.append(key_.as_py())
+            for row, text in enumerate(batch["text"]):
+                text = text.as_py()
+                words = tool.words(text)
+                keys.append(batch["key"][row:row + 1])
                 found.append(np.fromiter(map(codes.__getitem__, words), np.int32, len(words)))
-                chars += len(text.as_py() or "") + 20
+                chars += len(text or "") + 20
                 if chars >= block_chars:
                     yield block()
                     codes, keys, found, chars, number = Codes(), [], [], 0, number + 1
         if keys:
             yield block()
 
-    blocks = materialize(rows.mapInArrow(align, BLOCK.format(key=key_name)))
+    blocks = materialize(rows.mapInArrow(
+        align, "block bigint, content binary, pairs array<bigint>, times array<bigint>"))
     return unrolled(blocks, pair_counts(blocks), key, key_name)
 
 
@@ -245,31 +309,28 @@ def unrolled(blocks: DataFrame, counts: DataFrame, key: str, key_name: str) -> D
         total = np.concatenate(([0], np.cumsum(values, dtype=np.int64)))
         return total[ends] - total[ends - lengths]
 
-    def numbers(column) -> np.ndarray:
-        return column.values.to_numpy(zero_copy_only=False) if column.is_valid else np.empty(0, np.int64)
-
     def unroll(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch[name][k] for name in batch.schema.names}
-                words = np.frombuffer(row["words"].as_py(), "<i4")
-                pairs = np.frombuffer(row["link_pairs"].as_py(), "<i4")
-                lengths, n_links = numbers(row["lengths"]), numbers(row["n_links"])
-                of_word = {"n_a": numbers(row["a_tokens"]), "n_b": numbers(row["b_tokens"]), "n_links": n_links,
-                           "n_best": sums(numbers(row["best"])[pairs], n_links),
-                           "count_sum": sums(numbers(row["totals"])[pairs], n_links)}
-                groups, ends = row["groups"].as_py(), np.cumsum(lengths)
+            for content, totals, best in zip(batch["content"], batch["totals"], batch["best"]):
+                block = unpacked(content.as_buffer())
+                keys, groups = block.pop("keys"), block.pop("groups").to_pylist()
+                block = {name: values.to_numpy() for name, values in block.items()}
+                words, lengths, n_links, pairs = (block[name] for name in ("words", "lengths", "n_links", "link_pairs"))
+                of_pair = [np.empty(0, np.int64) if v.values is None else v.values.to_numpy(zero_copy_only=False)
+                           for v in (best, totals)]
+                of_word = {"n_a": block["n_a"], "n_b": block["n_b"], "n_links": n_links,
+                           "n_best": sums(of_pair[0][pairs], n_links), "count_sum": sums(of_pair[1][pairs], n_links)}
                 columns = {name: sums(values[words], lengths) for name, values in of_word.items()}
                 # Group texts are several times longer than the documents.
-                step = max(1, len(lengths) // 8)
+                ends, step = np.cumsum(lengths), max(1, len(lengths) // 8)
                 for at in range(0, len(lengths), step):
                     part = slice(at, at + step)
                     texts = [";".join([groups[w] for w in words[end - length:end].tolist()])
                              for end, length in zip(ends[part], lengths[part])]
                     yield pa.RecordBatch.from_pydict({
-                        key: row["keys"].values[part], "groups": pa.array(texts, pa.string()),
+                        key: keys[part], "groups": pa.array(texts, pa.string()),
                         **{name: values[part] for name, values in columns.items()}})
 
-    used = blocks.drop("pairs", "times").join(counts, "block", "left")
+    used = blocks.select("block", "content").join(counts, "block", "left")
     return used.mapInArrow(unroll, f"`{key}` {key_name}, groups string, n_a bigint, n_b bigint, n_links bigint, "
                                    "n_best bigint, count_sum bigint")
