@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zoneflow.llm import bit_sliced_search, cross_polytope, line_dedup, packing, piece_sampling, quality, secrets, simhash, token_alignment, token_counts, toxicity
+from zoneflow.llm import (bit_sliced_search, cross_polytope, line_dedup, packing, personal_data, piece_sampling, quality,
+                          secrets, simhash, token_alignment, token_counts, toxicity)
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
 from zoneflow.session import fresh_shared_dir
@@ -125,3 +126,19 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             tokenizer_path(BYTE_TOKENIZER), tokenizer_path(PIECE_MODEL))
     return found.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum",
                         F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data of every document: strict spans by kind and in one digest,
+    then all spans."""
+    found = personal_data.find_personal_data(read_corpus(spark, tables_dir, "documents"), "doc_id")
+
+    def joined(spans):
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select("doc_id", *(of(kind).alias(f"n_{kind}") for kind in personal_data.STRICT),
+                        F.sha2(joined(F.filter("spans", lambda s: s["strict"])), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
