@@ -64,7 +64,7 @@ def random_texts(count, seed):
     return ["".join(rng.choices(parts, k=rng.choice([1, 2, 5, 20, 60]))) for _ in range(count)]
 
 
-@pytest.mark.parametrize("block_chars", [1, 2_000, 6_000_000])
+@pytest.mark.parametrize("block_chars", [1, 2_000, 12_000_000])
 def test_alignment_equals_brute_force_for_any_block_size(documents, paths, plain, block_chars):
     texts = random_texts(1_500, block_chars)
     found = align_documents(documents(texts), "doc_id", *paths, block_chars=block_chars).collect()

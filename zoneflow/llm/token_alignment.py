@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from zoneflow.session import materialize
 
 # Characters of the documents that are aligned, stored and joined as one row.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 12_000_000
 WORDS_AT_ONCE = 20_000
 BLANK = "▁"
 BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
