@@ -5,8 +5,10 @@ from __future__ import annotations
 import csv
 import glob
 import os
+from collections import defaultdict
 
 from zoneflow.plans import dataset_jobs, hourly_jobs, snapshot_jobs
+from zoneflow.sources import tables
 
 
 def test_snapshot_jobs_write(spark, sf001, tmp_path):
@@ -22,14 +24,17 @@ def test_snapshot_jobs_write(spark, sf001, tmp_path):
     n = feats.count()
     assert glob.glob(f"{out}/minute_snapshots/scenario_id=*")
     files = glob.glob(f"{out}/per_scenario/file=*_hourly/*.csv")
-    rows = 0
+    rows, declared = 0, defaultdict(list)
+    for z in tables.zones(spark, sf001).orderBy("zone_order").collect():
+        declared[z.venue_id].append(z.zone_name)
+    venues = {s.scenario_id: s.venue_id for s in tables.scenarios(spark, sf001).collect()}
     for f in files:
         with open(f, newline="") as handle:
             body = list(csv.reader(handle))
         assert body[0][0] == "zone_name"
-        hours = [int(r[body[0].index("hour_of_day")]) for r in body[1:]]
-        zone_runs = [r[0] for r in body[1:]]
-        assert hours[:24] == list(range(24)) and len(set(zone_runs[:24])) == 1
+        hour = body[0].index("hour_of_day")
+        venue = venues[body[1][body[0].index("scenario_id")]]
+        assert [(r[0], int(r[hour])) for r in body[1:]] == [(z, h) for z in declared[venue] for h in range(24)]
         rows += len(body) - 1
     assert rows == n
     for report in ("label_distribution", "label_breakdown", "grid_completeness"):
@@ -41,7 +46,11 @@ def test_hourly_job_writes(spark, sf001, tmp_path):
     feats = hourly_jobs.hourly_feature_job(spark, sf001, out)
     n = feats.count()
     files = glob.glob(f"{out}/per_scenario/file=*/*.csv")
-    assert files and sum(len(open(f).read().splitlines()) - 1 for f in files) == n
+    places = []
+    for f in files:
+        with open(f, newline="") as handle:
+            places.append([(int(r["hour_of_day"]), r["zone_name"]) for r in csv.DictReader(handle)])
+    assert sum(map(len, places)) == n and all(p == sorted(p) for p in places)
     assert glob.glob(f"{out}/reports/skipped_scenarios/*.csv")
     assert glob.glob(f"{out}/reports/dataset_summary/*.csv")
     merged = dataset_jobs.master_dataset_merge(spark, sf001, out)

@@ -96,27 +96,37 @@ def neighbor_means(dense: DataFrame, zones: DataFrame) -> DataFrame:
     known = zone_edges(zones).select("venue_id", F.col("zone_name").alias("src_zone"),
                                      F.col("neighbor").alias("zone_name"))
     edges = broadcast_if_small(listed.join(known, ["venue_id", "src_zone", "zone_name"], "left_semi"))
-    contrib = dense.select("scenario_id", "venue_id", "zone_name", "hour", "count", "area_sqm") \
+    contrib = dense.select("scenario_id", "venue_id", "zone_name", "hour", "count", "flow_in", "area_sqm") \
         .join(edges, ["venue_id", "zone_name"])
     return contrib.groupBy("scenario_id", F.col("src_zone").alias("zone_name"), "hour").agg(
         _in_order_sum(F.collect_list(F.struct(
             F.col("pos").alias("pos"),
             (F.col("count") / (F.col("area_sqm") + F.lit(EPS))).alias("v")))).alias("nb_density_sum"),
         F.count(F.lit(1)).alias("nb_n"),
-        F.sum("count").alias("nb_flow_in"))
+        F.sum("flow_in").alias("nb_flow_in"))
 
 
-def hourly_features(samples: DataFrame, scen: DataFrame, zones: DataFrame) -> DataFrame:
-    """The hourly-dialect zone-hour table: scenario tags plus 34 features."""
+def hourly_features(samples: DataFrame, scen: DataFrame, zones: DataFrame, across_hours: bool = False) -> DataFrame:
+    """The hourly-dialect zone-hour table: scenario tags plus 34 features.
+
+    Both flows equal the visitor count, as agents are seen anew each hour.  With
+    ``across_hours`` they are those of ``first_last_flows`` instead, and so is
+    every column that derives from them.
+    """
     agg = visitors_per_hour(samples)
     dense = (hourly_frame(scen, zones).join(agg, ["scenario_id", "zone_name", "hour"], "left")
              .withColumn("count", F.coalesce(F.col("count"), F.lit(0)).cast("long"))
              .withColumn("avg_speed", F.coalesce(F.col("avg_speed"), F.lit(0.0)))
              .withColumn("avg_dwelltime", F.coalesce(F.col("avg_dwelltime"), F.lit(0.0))))
+    if across_hours:
+        dense = dense.join(first_last_flows(samples, scen, zones), ["scenario_id", "zone_name", "hour"])
+    else:
+        dense = dense.withColumn("flow_in", F.col("count")).withColumn("flow_out", F.col("count"))
     nb = neighbor_means(dense, zones)
     w = Window.partitionBy("scenario_id", "zone_name").orderBy("hour")
     count = F.col("count")
     area = F.col("area_sqm") + F.lit(EPS)
+    flow_in, flow_out = F.col("flow_in"), F.col("flow_out")
     prev = F.lag(count, 1, 0).over(w).cast("double")
     density = count / area
     prev_density = prev / area
@@ -139,14 +149,14 @@ def hourly_features(samples: DataFrame, scen: DataFrame, zones: DataFrame) -> Da
         r4(density).alias("density"),
         r4(count / (F.col("capacity") + F.lit(EPS))).alias("occupancy_ratio"),
         r4(F.col("avg_speed")).alias("avg_speed"),
-        count.alias("flow_in"),
+        flow_in,
         r4(F.col("avg_dwelltime")).alias("avg_dwelltime"),
-        count.alias("flow_out"),
-        F.lit(0).cast("long").alias("flow_imbalance"),
-        r4(count / (count + F.lit(EPS))).alias("flow_ratio"),
+        flow_out,
+        (flow_in - flow_out).alias("flow_imbalance"),
+        r4(flow_in / (flow_out + F.lit(EPS))).alias("flow_ratio"),
         r4(prev).alias("count_t_1"),
         r4(prev_density).alias("density_t_1"),
-        r4(prev).alias("flow_in_t_1"),
+        r4(F.lag(flow_in, 1, 0).over(w).cast("double")).alias("flow_in_t_1"),
         r4(count - prev).alias("count_trend"),
         r4(change).alias("density_change_rate"),
         r4(F.avg(count).over(w.rowsBetween(-2, 0))).alias("rolling_count_3h"),

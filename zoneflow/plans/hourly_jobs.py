@@ -3,21 +3,26 @@ features, and the planning views built on the same documents."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.text import slug
 from zoneflow.operators import hourly, planning
-from zoneflow.operators.selection import canonical_order
+from zoneflow.operators.selection import canonical_order, choose_files
+from zoneflow.session import materialize
 from zoneflow.sources import scenario_docs, tables
+from zoneflow.sources.folders import files_below, whole_texts
 from zoneflow.sources.sinks import write_per_scenario_csv, write_table
 
 
 class HourlyInputs:
     """Parsed documents, valid scenarios and the zone catalogue, read once."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.parsed = scenario_docs.parse_documents(tables.scenario_docs(spark, tables_dir))
+    def __init__(self, spark: SparkSession, tables_dir: str, documents: DataFrame | None = None):
+        self.parsed = scenario_docs.parse_documents(
+            tables.scenario_docs(spark, tables_dir) if documents is None else documents)
         self.valid = scenario_docs.valid_scenarios(self.parsed)
         self.scen = hourly.hourly_scenarios(self.valid)
         self.zones = tables.zones(spark, tables_dir)
@@ -27,8 +32,8 @@ class HourlyInputs:
     def samples(self) -> DataFrame:
         return hourly.clean_samples(self.trajectories, self.scen, self.zones)
 
-    def features(self) -> DataFrame:
-        return hourly.hourly_features(self.samples(), self.scen, self.zones)
+    def features(self, across_hours: bool = False) -> DataFrame:
+        return hourly.hourly_features(self.samples(), self.scen, self.zones, across_hours)
 
 
 def scenario_catalog_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,20 +62,39 @@ def hourly_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     inp = HourlyInputs(spark, tables_dir)
     feats = inp.features()
-    if out_dir is None:
-        return feats
+    return feats if out_dir is None else write_hourly_features(inp, feats, out_dir)
+
+
+def write_hourly_features(inp: HourlyInputs, feats: DataFrame, out_dir: str) -> DataFrame:
+    """Write the features and their reports; returns what was written."""
     write_table(inp.parsed.where(~F.col("valid")).select("scenario_id", "error"),
                 f"{out_dir}/reports/skipped_scenarios", fmt="csv")
     write_table(feats, f"{out_dir}/hourly_features")
-    written = spark.read.parquet(f"{out_dir}/hourly_features").select(*feats.columns)
+    written = feats.sparkSession.read.parquet(f"{out_dir}/hourly_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
                            F.concat(F.col("scenario_id"), F.lit("_"), slug(F.col("scenario_name"))),
-                           order=lambda d: canonical_order(d, "hourly"))
+                           order=lambda d: canonical_order(d, "hourly", lead="file"))
     write_table(written, f"{out_dir}/combined_csv", fmt="csv")
     write_table(hourly.dataset_summary(written), f"{out_dir}/reports/dataset_summary", fmt="csv")
     return written
 
 
+def scenario_folder_run(spark: SparkSession, tables_dir: str, scenarios_dir: str, out_dir: str,
+                        chosen: Sequence[int] = ()) -> DataFrame:
+    """Features of the scenarios described by the YAML files below ``scenarios_dir``.
+
+    ``chosen`` picks files by zero-based position in the order of their paths;
+    none means all.  Files that are not chosen are not read, and invalid ones
+    are reported while the others go on.  Entries and exits are those across
+    hours: a person enters a zone once a day and leaves it once.  Writes what
+    ``hourly_feature_job`` does.
+    """
+    files = choose_files(files_below(spark, scenarios_dir, "*.yaml"), chosen)
+    documents = whole_texts(spark, files).withColumn("doc_id", F.xxhash64("path"))
+    inp = HourlyInputs(spark, tables_dir, materialize(documents))
+    return write_hourly_features(inp, inp.features(across_hours=True), out_dir)
+
+
 def dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hourly.dataset_summary(HourlyInputs(spark, tables_dir).features())
 

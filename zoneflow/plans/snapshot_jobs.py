@@ -117,7 +117,7 @@ def labelled_feature_job(spark: SparkSession, tables_dir: str, out_dir: str | No
     written = spark.read.parquet(f"{out_dir}/labelled_features").select(*feats.columns)
     write_per_scenario_csv(written, f"{out_dir}/per_scenario",
                            F.concat(F.col("scenario_id"), F.lit("_hourly")),
-                           order=lambda d: canonical_order(d, "snapshot", inp.zones, inp.scenarios))
+                           order=lambda d: canonical_order(d, "snapshot", inp.zones, inp.scenarios, lead="file"))
 
     write_table(reports.label_distribution(written), f"{out_dir}/reports/label_distribution", fmt="csv")
     write_table(reports.label_breakdown(written, inp.scenarios), f"{out_dir}/reports/label_breakdown", fmt="csv")

@@ -1,58 +1,93 @@
 """Exported per-venue feature files -> one training table aligned by column name.
 
-Each input row holds one whole headed CSV file.  Its header is parsed once
-per file and carried along while the data lines are exploded and parsed
-with Spark's CSV parser; every line is then mapped to the 39-column
-snapshot layout by looking each column up by name, never by position.  Files
-with reordered or missing columns therefore merge in one distributed pass:
-no per-file read, no join, no union of differently shaped frames.
+Exports come as a table of whole CSV texts or as a folder of CSV files.  Either
+way each record is first mapped to the 39-column snapshot layout by looking its
+columns up in the file's own header, never by position, and then typed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import csv
+import io
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zoneflow.functions.numeric import round_half_even
 from zoneflow.functions.text import venue_of_file
-from zoneflow.operators.sizing import table_fact
+from zoneflow.operators.selection import union_scenarios
 from zoneflow.schemas import SNAPSHOT_FEATURES
+from zoneflow.sources.folders import bare_path, files_below, first_lines, source_path
 
 # Header spellings of the lag columns in exported files.
 HEADER_ALIASES = {"count_t_1": "count_t-1", "density_t_1": "density_t-1", "flow_in_t_1": "flow_in_t-1"}
-# Stand for the line ends inside quoted fields while a file is split into lines.
-LINE_ENDS, STAND_INS = "\r\n", "\ue000\ue001"
 NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-
-
-def _whole_fields(text: Column) -> Column:
-    """``text`` with line ends only between its records.  Every second part
-    between quotes is quoted, as a doubled quote adds an empty part."""
-    parts = F.transform(F.split(text, '"'), lambda part, k: F.when(
-        k % 2 == 1, F.translate(part, LINE_ENDS, STAND_INS)).otherwise(part))
-    return F.array_join(parts, '"')
-
-
-def _first_line(text: Column) -> Column:
-    return F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")
-
-
-def widest_header(exports: DataFrame) -> int:
-    """Upper bound on the number of columns of any file: commas in its header
-    line plus one (a quoted comma only overstates it).  One number from a
-    one-row-per-file table."""
-    def compute(df: DataFrame) -> int:
-        width = df.agg(F.max(F.size(F.split(_first_line(_whole_fields(F.col("csv_text"))), ",")))).first()[0]
-        return max(int(width or 1), 1)
-    return table_fact(exports.select("csv_text"), "widest_header", compute)
-
-
-def csv_fields(line: Column, width: int) -> Column:
-    """The first ``width`` fields of one CSV line (standard double-quote quoting) as an array."""
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)]).simpleString()
-    parsed = F.from_csv(line, schema, {"mode": "PERMISSIVE", "escape": '"'})
-    return F.array(*[F.translate(parsed[f"c{i}"], STAND_INS, LINE_ENDS) for i in range(width)])
+LAYOUT = [name for name, _ in SNAPSHOT_FEATURES]
+RECORDS_AT_ONCE = 5_000
+# Quotes are doubled inside quoted fields; text is written and read as it is.
+CSV_FORMAT = {"header": "true", "quote": '"', "escape": '"', "lineSep": "\n", "emptyValue": "", "nullValue": "",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def positions(header: list[str]) -> list[int | None]:
+    """Where a file with this header keeps each column of the layout."""
+    names = [next((n for n in (HEADER_ALIASES.get(name), name) if n in header), None) for name in LAYOUT]
+    return [None if name is None else header.index(name) for name in names]
+
+
+def text_records(exports: DataFrame) -> DataFrame:
+    """Records of a table of CSV texts: the layout's columns as text,
+    ``source_file``, and ``names_venue`` (whether the header has a venue type).
+    A quote opens a quoted field only at the field's start."""
+
+    def records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(2 ** 31 - 1)
+        for batch in batches:
+            for name, text in zip(batch["file_name"].to_pylist(), batch["csv_text"]):
+                rows = filter(None, csv.reader(io.StringIO(text.as_py() or "", newline="")))
+                header = next(rows, [])
+                at, venue = positions(header), "venue_type" in header
+                while part := [row for _, row in zip(range(RECORDS_AT_ONCE), rows)]:
+                    columns = [[row[k] if k is not None and k < len(row) else None for row in part] for k in at]
+                    columns = [pa.array(c, pa.string()) for c in [*columns, [name] * len(part)]]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array([venue] * len(part))],
+                                                     [*LAYOUT, "source_file", "names_venue"])
+
+    schema = ", ".join(f"`{name}` string" for name in [*LAYOUT, "source_file"])
+    return exports.select("file_name", "csv_text").mapInArrow(records, f"{schema}, names_venue boolean")
+
+
+def folder_records(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Records of all CSV files below ``folder``, as ``text_records`` gives them;
+    null if there is no such file.
+
+    Files with the same header are read together.  A folder named like a file,
+    holding its parts, counts as one file.
+    """
+    paths = {bare_path(path): (name, path) for name, path in files_below(spark, folder, "*.csv").items()}
+    if not paths:
+        return None
+    layouts = defaultdict(list)
+    for file, line in first_lines(spark, [path for _, path in paths.values()]).items():
+        layouts[line].append(paths[file][1])
+    root = len(bare_path(folder).rstrip("/")) + 2
+    name = F.regexp_replace(F.substr(source_path(), F.lit(root)), r"(\.csv)/part-[^/]*$", "$1")
+    frames = []
+    for line, files in layouts.items():
+        header = next(csv.reader([line.removeprefix("\ufeff").removesuffix("\r")]), [])
+        rows = spark.read.options(**CSV_FORMAT, multiLine="true").schema(
+            ", ".join(f"c{k} string" for k in range(max(len(header), 1)))).csv(files)
+        last = f"c{len(header) - 1}"
+        if line.endswith("\r"):
+            rows = rows.withColumn(last, F.regexp_replace(last, "\r$", ""))
+        frames.append(rows.select(
+            *(F.lit(None).cast("string").alias(column) if k is None else F.col(f"c{k}").alias(column)
+              for column, k in zip(LAYOUT, positions(header))),
+            name.alias("source_file"), F.lit("venue_type" in header).alias("names_venue")))
+    return union_scenarios(frames) if frames else None
 
 
 def parse_number(text: Column, kind: str) -> Column:
@@ -68,34 +103,38 @@ def parse_number(text: Column, kind: str) -> Column:
     return F.when(d == F.floor(d), d).cast("long").cast(kind)
 
 
-def _field(name: str) -> Column:
-    names = [HEADER_ALIASES[name], name] if name in HEADER_ALIASES else [name]
-    pos = F.array_position(F.col("header"), names[0])
-    for other in names[1:]:
-        pos = F.when(pos > 0, pos).otherwise(F.array_position(F.col("header"), other))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+def typed_features(records: DataFrame) -> DataFrame:
+    """Records in the types of the layout, plus ``source_file``.  Empty text is
+    null; a file that does not name venue types is all of its name's venue."""
+    def value(name: str, kind: str) -> Column:
+        if kind != "string":
+            return parse_number(F.col(name), kind).cast(kind)
+        text = F.nullif(F.col(name), F.lit(""))
+        if name == "venue_type":
+            return F.when(F.col("names_venue"), text).otherwise(venue_of_file(F.col("source_file")))
+        return text
+
+    return records.select(*(value(name, kind).alias(name) for name, kind in SNAPSHOT_FEATURES), "source_file")
 
 
 def merge_feature_exports(exports: DataFrame) -> DataFrame:
     """One row per data line of every file, in the snapshot layout plus ``source_file``."""
-    width = widest_header(exports)
-    lines = exports.withColumn("csv_text", _whole_fields(F.col("csv_text"))).select(
-        "file_name", csv_fields(_first_line(F.col("csv_text")), width).alias("header"),
-        F.posexplode(F.split(F.col("csv_text"), r"\r?\n")).alias("line_no", "line"))
-    rows = (lines.where((F.col("line_no") > 0) & (F.length("line") > 0))
-            .select("file_name", "header", csv_fields(F.col("line"), width).alias("fields")))
-    out = []
-    for name, kind in SNAPSHOT_FEATURES:
-        raw = _field(name)
-        if kind == "string":
-            value = raw
-            if name == "venue_type":
-                value = F.when(F.array_contains(F.col("header"), "venue_type"), raw) \
-                    .otherwise(venue_of_file(F.col("file_name")))
-        else:
-            value = parse_number(raw, kind)
-        out.append(value.cast(kind).alias(name))
-    return rows.select(*out, F.col("file_name").alias("source_file"))
+    return typed_features(text_records(exports))
+
+
+def merge_feature_folder(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The same for all CSV files below ``folder``; null if there are none."""
+    records = folder_records(spark, folder)
+    return None if records is None else typed_features(records)
+
+
+def write_master_files(features: DataFrame, folder: str) -> None:
+    """Write ``features`` as one headed CSV master per venue type, each a folder
+    of parts named ``master_<venue type>.csv``.  There are only a few types."""
+    headed = features.select(*(F.col(name).alias(HEADER_ALIASES.get(name, name)) for name in LAYOUT))
+    for row in features.select("venue_type").distinct().collect():
+        (headed.where(F.col("venue_type").eqNullSafe(F.lit(row.venue_type)))
+         .write.mode("overwrite").options(**CSV_FORMAT, quoteAll="true").csv(f"{folder}/master_{row.venue_type or 'none'}.csv"))
 
 
 def master_label_mix(merged: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None) -> None:
@@ -24,9 +25,10 @@ def write_per_scenario_csv(df: DataFrame, path: str, file_stem: Column, order=No
 
     Rows of one scenario are few (zones x 24), so each scenario goes to a
     single task and yields one file; the stem column is not repeated inside.
-    ``order`` (a function of the DataFrame) sorts rows within each file.
+    ``order`` (a function of the DataFrame) sorts rows within each file, by
+    ``file`` first.
     """
-    out = df.withColumn("file", file_stem).repartition("file")
+    out = df.withColumn("file", F.coalesce(file_stem, F.lit("unnamed"))).repartition("file")
     if order is not None:
         out = order(out)
     (out
