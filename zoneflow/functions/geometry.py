@@ -114,8 +114,9 @@ def edge_columns(poly: Column, k: int) -> list[Column]:
     return cols
 
 
-def strictly_contains_edges(edge, k: int, x: Column, y: Column) -> Column:
-    """Even-odd interior test over precomputed edges, boundary excluded.
+def edge_tests(edge, k: int, x: Column, y: Column) -> tuple[Column, Column]:
+    """Whether a ray from the point crosses an odd number of edges, and whether
+    the point lies on an edge or vertex, over precomputed edges.
 
     ``edge(name)`` returns the column of one edge field (``ax0`` ... ``hiy{k-1}``).
     The arithmetic is that of :func:`strictly_contains`: the crossing abscissa
@@ -133,4 +134,10 @@ def strictly_contains_edges(edge, k: int, x: Column, y: Column) -> Column:
         on_boundary = on_boundary | ((dx * (y - ay) - dy * (x - ax) == 0)
                                      & (x >= edge(f"lox{i}")) & (x <= edge(f"hix{i}"))
                                      & (y >= edge(f"loy{i}")) & (y <= edge(f"hiy{i}")))
-    return (crossings % 2 == 1) & ~on_boundary
+    return crossings % 2 == 1, on_boundary
+
+
+def strictly_contains_edges(edge, k: int, x: Column, y: Column) -> Column:
+    """Even-odd interior test over precomputed edges, boundary excluded."""
+    odd, on_boundary = edge_tests(edge, k, x, y)
+    return odd & ~on_boundary

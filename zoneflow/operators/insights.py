@@ -135,3 +135,30 @@ def weather_footfall(summary: DataFrame, scenarios: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("scenarios"),
         F.avg(F.coalesce(F.col("visitors"), F.lit(0))).alias("mean_visitors"),
         F.avg(F.coalesce(F.col("peak_population"), F.lit(0))).alias("mean_peak_population"))
+
+
+def zone_hour_anomalies(features: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Each zone-hour's headcount against the same zone and hour on the venue's
+    other days.
+
+    A day is taken out of the sums over all days of its venue, so no day is
+    compared with itself and no pair of days is formed.  Headcounts have two
+    places; their sums are exact integers of hundredths, so equal days have a
+    spread of exactly 0.
+    """
+    same = Window.partitionBy("venue_id", "zone_name", "hour")
+    days = (features.join(broadcast_if_small(scenarios.select("scenario_id", "venue_id")), "scenario_id")
+            .select("scenario_id", "venue_id", "zone_name", F.col("hour_of_day").alias("hour"), "count",
+                    scaled_long(F.col("count"), 2).cast("decimal(18,0)").alias("c")))
+    n = F.col("other_days").cast("decimal(9,0)")
+    others = days.select(
+        "scenario_id", "zone_name", "hour", "count", (F.count(F.lit(1)).over(same) - 1).alias("other_days"),
+        (F.sum("c").over(same) - F.col("c")).cast("decimal(18,0)").alias("total"),
+        (F.sum((F.col("c") * F.col("c")).cast("decimal(28,0)")).over(same) - F.col("c") * F.col("c"))
+        .cast("decimal(28,0)").alias("squares"))
+    scatter = (n * F.col("squares") - F.col("total") * F.col("total")).cast("double")
+    spread = F.when(F.col("other_days") > 1, F.sqrt(scatter / (F.col("other_days") * (F.col("other_days") - 1))) / 100)
+    return (others.withColumn("usual_count", F.try_divide(F.col("total").cast("double"), F.col("other_days") * 100))
+            .withColumn("spread", spread)
+            .select("scenario_id", "zone_name", "hour", "count", "other_days", "usual_count", "spread",
+                    F.try_divide(F.col("count") - F.col("usual_count"), F.col("spread")).alias("deviation")))

@@ -44,41 +44,113 @@ def zone_transitions(members: DataFrame, scenarios: DataFrame, zones: DataFrame)
                     F.coalesce(F.col("adjacent"), F.lit(False)).alias("adjacent")))
 
 
-def gate_reachability(spark: SparkSession, zones: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """Fewest directed hops from each zone to an entry gate, and which gate.
+def gate_distances(spark: SparkSession, zones: DataFrame) -> DataFrame:
+    """Fewest directed hops from each zone to each gate that it can reach:
+    venue_id, zone_name, hops, gate_order, gate.
 
     Breadth-first search backwards from the gates over the known directed
     edges: each round joins the newest frontier to the edges pointing into
     it.  Rounds are bounded by the number of zones of the largest venue; the
-    per-round state is tiny (one row per reached zone), and its lineage is
+    per-round state is tiny (one row per zone and gate), and its lineage is
     cut with a reliable checkpoint every few rounds.
     """
-    z = zones.select("venue_id", "zone_name", "zone_order")
     edges = broadcast_if_small(zone_edges(zones).select(
-        "venue_id", F.col("zone_name").alias("src"), F.col("neighbor").alias("dst")))
-    gates = z.where(F.col("zone_order").isin(*GATE_ORDERS))
-    reached = gates.select("venue_id", "zone_name", F.lit(0).alias("hops"),
-                           F.col("zone_order").alias("gate_order"), F.col("zone_name").alias("gate"))
+        "venue_id", F.col("zone_name").alias("src"), F.col("neighbor").alias("zone_name")))
+    key = ["venue_id", "zone_name", "gate_order"]
+    reached = zones.where(F.col("zone_order").isin(*GATE_ORDERS)).select(
+        "venue_id", "zone_name", F.lit(0).alias("hops"), F.col("zone_order").alias("gate_order"),
+        F.col("zone_name").alias("gate"))
     frontier = reached
-    if max_hops is None:
-        max_hops = zones.groupBy("venue_id").count().agg(F.max("count")).first()[0] or 0
+    rounds = zones.groupBy("venue_id").count().agg(F.max("count")).first()[0] or 0
     checkpointing = bool(spark.sparkContext.getCheckpointDir())
-    for step in range(1, max_hops + 1):
-        cand = (frontier.join(edges, (frontier.venue_id == edges.venue_id) & (frontier.zone_name == edges.dst))
-                .select(frontier.venue_id, F.col("src").alias("zone_name"), "gate_order", "gate")
-                .join(reached.select("venue_id", "zone_name"), ["venue_id", "zone_name"], "left_anti")
-                .groupBy("venue_id", "zone_name")
-                .agg(F.min(F.struct("gate_order", "gate")).alias("g"))
-                .select("venue_id", "zone_name", F.lit(step).alias("hops"),
-                        F.col("g.gate_order").alias("gate_order"), F.col("g.gate").alias("gate")))
+    for step in range(1, rounds + 1):
+        found = (frontier.join(edges, ["venue_id", "zone_name"])
+                 .select("venue_id", F.col("src").alias("zone_name"), F.lit(step).alias("hops"), "gate_order", "gate")
+                 .distinct().join(reached.select(*key), key, "left_anti"))
         if checkpointing and step % 4 == 0:
-            cand = cand.checkpoint()
-        if cand.isEmpty():
+            found = found.checkpoint()
+        if found.isEmpty():
             break
-        reached = reached.unionByName(cand)
+        reached = reached.unionByName(found)
         if checkpointing and step % 4 == 0:
             reached = reached.checkpoint()
-        frontier = cand
-    return (z.join(reached, ["venue_id", "zone_name"], "left")
-            .select("venue_id", "zone_name", F.col("hops").cast("int").alias("hops"),
-                    F.col("gate").alias("nearest_gate")))
+        frontier = found
+    return reached
+
+
+def gate_reachability(spark: SparkSession, zones: DataFrame) -> DataFrame:
+    """Fewest directed hops from each zone to an entry gate, and which gate."""
+    nearest = gate_distances(spark, zones).groupBy("venue_id", "zone_name").agg(
+        F.min(F.struct("hops", "gate_order", "gate")).alias("g"))
+    return (zones.select("venue_id", "zone_name").join(nearest, ["venue_id", "zone_name"], "left")
+            .select("venue_id", "zone_name", F.col("g.hops").cast("int").alias("hops"),
+                    F.col("g.gate").alias("nearest_gate")))
+
+
+def egress_time_estimate(activity: DataFrame, frame: DataFrame, distances: DataFrame,
+                         seconds_per_hop: int = 60) -> DataFrame:
+    """Walking time from each zone to the nearest open gate, weighted by headcount.
+
+    Gates close at whole hours, so headcounts are first summed per hour; every
+    zone then looks up, among its few gates, the nearest one that is open.
+    Paths may lead through closed gates.  People who can reach no open gate
+    count as stranded.
+    """
+    gates = broadcast_if_small(distances.groupBy("venue_id", "zone_name").agg(
+        F.collect_list(F.struct("hops", "gate")).alias("gates")))
+    hour = F.floor(F.col("minute") / 60).cast("int").alias("hour")
+    people = activity.where("count > 0").groupBy("scenario_id", "zone_name", hour).agg(F.sum("count").alias("people"))
+    closing = F.coalesce(F.col("exit_blocked_h") <= F.col("hour"), F.lit(False))
+    closed = F.when(closing, F.coalesce("exit_blocked_z", F.array().cast("array<string>"))).otherwise(
+        F.array().cast("array<string>"))
+    open_hops = F.array_min(F.transform(F.filter("gates", lambda g: ~F.array_contains(F.col("closed"), g["gate"])),
+                                        lambda g: g["hops"]))
+    seconds = F.col("seconds")
+    timed = (frame.select("scenario_id", "venue_id", "zone_name", "exit_blocked_h", "exit_blocked_z")
+             .join(people, ["scenario_id", "zone_name"], "left").join(gates, ["venue_id", "zone_name"], "left")
+             .withColumn("closed", closed).withColumn("seconds", (open_hops * seconds_per_hop).cast("int")))
+    moving = F.sum(F.when(seconds.isNotNull(), F.col("people")))
+    return timed.groupBy("scenario_id", "zone_name").agg(
+        F.coalesce(F.sum("people"), F.lit(0)).cast("long").alias("person_minutes"),
+        F.coalesce(F.sum(F.when(seconds.isNull(), F.col("people"))), F.lit(0)).cast("long").alias("stranded_minutes"),
+        F.try_divide(F.sum(F.col("people") * seconds), moving).cast("double").alias("mean_egress_s"),
+        F.max(F.when(F.col("people") > 0, seconds)).alias("max_egress_s"))
+
+
+def neighbor_spillover(transitions: DataFrame, activity: DataFrame, frame: DataFrame, zones: DataFrame) -> DataFrame:
+    """Entries into each zone and hour from each neighbour that it lists, zeros
+    included, beside all entries of the zone in that hour."""
+    listed = broadcast_if_small(zone_edges(zones).where("neighbor != zone_name")
+                                .select("venue_id", "zone_name", "neighbor").distinct())
+    grid = (frame.select("scenario_id", "venue_id", "zone_name").join(listed, ["venue_id", "zone_name"])
+            .select("scenario_id", "zone_name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"), "neighbor"))
+    moves = transitions.select("scenario_id", F.col("to_zone").alias("zone_name"), "hour",
+                               F.col("from_zone").alias("neighbor"), F.col("moves").alias("entries"))
+    flows = activity.groupBy("scenario_id", "zone_name", F.floor(F.col("minute") / 60).cast("int").alias("hour")).agg(
+        F.sum("flow_in").alias("flow_in"))
+    return (grid.join(moves, ["scenario_id", "zone_name", "hour", "neighbor"], "left")
+            .join(flows, ["scenario_id", "zone_name", "hour"], "left")
+            .select("scenario_id", "zone_name", "hour", "neighbor",
+                    F.coalesce("entries", F.lit(0)).cast("long").alias("entries"),
+                    F.coalesce("flow_in", F.lit(0)).cast("long").alias("flow_in"))
+            .withColumn("share", F.try_divide(F.col("entries").cast("double"), F.col("flow_in"))))
+
+
+def visitor_journeys(tagged: DataFrame) -> DataFrame:
+    """One row per visitor: when they came and left and the zones on their way.
+
+    Only a change of zone adds to the route, so a visitor's rows shrink to the
+    few steps of the route before they are gathered; the clean pings are already
+    placed by visitor.  Minutes outside every zone leave no trace in it.
+    """
+    earlier = Window.partitionBy("scenario_id", "agent_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    zone = F.when(F.col("inside"), F.col("zone_name"))
+    steps = tagged.select("scenario_id", "agent_id", "minute", zone.alias("zone"),
+                          F.last(zone, ignorenulls=True).over(earlier).alias("before"))
+    step = F.when(F.col("zone").isNotNull() & ~F.col("zone").eqNullSafe(F.col("before")), F.struct("minute", "zone"))
+    route = F.col("route")
+    return steps.groupBy("scenario_id", "agent_id").agg(
+        F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute"),
+        F.array_sort(F.collect_list(step))["zone"].alias("route")).select(
+        "scenario_id", "agent_id", "first_minute", "last_minute", F.get(route, 0).alias("entry_zone"),
+        F.get(route, F.size(route) - 1).alias("exit_zone"), F.size(F.array_distinct(route)).alias("zones_visited"), "route")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zoneflow.functions.numeric import round_half_even
-from zoneflow.operators.labelled import hour_grid
+from zoneflow.operators.labelled import congestion_label, hour_grid
 from zoneflow.operators.snapshot import OCCUPANCY_CAP
 from zoneflow.operators.spatial import FIRST_TICK, LAST_TICK
 
@@ -140,3 +140,52 @@ def zone_capacity_utilisation(activity: DataFrame, frame: DataFrame) -> DataFram
                       near_ticks.alias("ticks_near_capacity"),
                       (near_ticks / F.col("n_ticks")).alias("near_share"),
                       F.coalesce(F.col("peak"), F.lit(0)).cast("long").alias("peak_count"))
+
+
+def density_heatmap(clean: DataFrame, square_m: float = 5.0) -> DataFrame:
+    """People per square of the venue's plane and hour, inside zones or not.
+
+    Counts per square and minute are summed up first, so only they, and never
+    pings, meet again per hour.  A point on a grid line belongs to the square
+    with the greater number.
+    """
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c) / square_m).cast("long").alias(f"cell_{c}")
+
+    per_minute = (clean.where(F.col("minute").between(FIRST_TICK, LAST_TICK))
+                  .groupBy("scenario_id", cell("x"), cell("y"), "minute").agg(F.count(F.lit(1)).alias("people")))
+    peak = F.max(F.struct("people", (-F.col("minute")).alias("earliest")))
+    return (per_minute.groupBy("scenario_id", F.floor(F.col("minute") / 60).cast("int").alias("hour"), "cell_x", "cell_y")
+            .agg(F.sum("people").alias("person_minutes"), peak.alias("peak"))
+            .select("scenario_id", "hour", "cell_x", "cell_y", "person_minutes", F.col("peak.people").alias("peak_people"),
+                    (-F.col("peak.earliest")).alias("peak_minute"),
+                    (F.col("peak.people") / F.lit(square_m * square_m)).alias("peak_density")))
+
+
+def boundary_rule_impact(members: DataFrame, frame: DataFrame) -> DataFrame:
+    """What changes if people standing exactly on a zone's boundary count as inside.
+
+    ``members`` is the zone membership with walls.  ``unplaced_minutes`` are
+    those on a wall and strictly inside no zone, whom strict membership loses.
+    """
+    point = Window.partitionBy("scenario_id", "agent_id", "minute")
+    wall = F.col("on_wall").cast("long")
+    minutes = (members.withColumn("lost", F.min(wall).over(point))
+               .groupBy("scenario_id", "zone_name", "minute").agg(
+                   F.count(F.lit(1)).alias("closed"), F.sum(wall).alias("walls"), F.sum("lost").alias("lost")))
+    hours = minutes.groupBy("scenario_id", "zone_name", F.floor(F.col("minute") / 60).alias("hour")).agg(
+        F.sum(F.col("closed") - F.col("walls")).alias("inside"), F.sum("walls").alias("walls"), F.sum("lost").alias("lost"),
+        F.max("closed").alias("peak_closed"), F.max(F.col("closed") - F.col("walls")).alias("peak_strict"))
+
+    def label(peak: str) -> Column:
+        occupancy = F.least(F.try_divide(F.col(peak), F.col("capacity")), F.lit(OCCUPANCY_CAP))
+        return congestion_label(round_half_even(occupancy, 4))
+
+    def total(c: Column, kind: str) -> Column:
+        return F.coalesce(F.sum(c), F.lit(0)).cast(kind)
+
+    return (frame.select("scenario_id", "zone_name", "capacity").join(hours, ["scenario_id", "zone_name"], "left")
+            .groupBy("scenario_id", "zone_name").agg(
+                total(F.col("inside"), "long").alias("inside_minutes"), total(F.col("walls"), "long").alias("wall_minutes"),
+                total(F.col("lost"), "long").alias("unplaced_minutes"),
+                total((label("peak_closed") != label("peak_strict")).cast("int"), "int").alias("relabelled_hours")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zoneflow.functions.geometry import edge_columns, strictly_contains_edges, zone_contains
+from zoneflow.functions.geometry import edge_columns, edge_tests, strictly_contains_edges, zone_contains
 from zoneflow.operators.sizing import broadcast_if_small, table_fact
 from zoneflow.sources.zones import zone_geometry
 
@@ -33,11 +33,13 @@ def with_venue(positions: DataFrame, scenarios: DataFrame) -> DataFrame:
 
 
 def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
-                    keep: list[str] | None = None) -> DataFrame:
+                    keep: list[str] | None = None, with_walls: bool = False) -> DataFrame:
     """Every (scenario, zone, tick, agent) where the agent's ping lies strictly inside the zone.
 
     Overlapping zones give one row per zone; points on edges or in gaps give
     none.  Only ticks 1-1439 count.  ``keep`` lists extra ping columns to carry.
+    ``with_walls`` also counts points on a zone's edges and vertices as inside,
+    and marks them in a column ``on_wall``.
     """
     keep = keep or []
     # Clean pings always have coordinates; stating it keeps null checks out of
@@ -52,10 +54,14 @@ def zone_membership(clean: DataFrame, scenarios: DataFrame, zones: DataFrame,
     in_box = ((x > F.col("z_min_x")) & (x < F.col("z_max_x"))
               & (y > F.col("z_min_y")) & (y < F.col("z_max_y")))
     exact = F.col("z_is_rect") | strictly_contains_edges(F.col, k, x, y)
+    if with_walls:
+        odd, on_wall = edge_tests(F.col, k, x, y)
+        in_box = (x.between(F.col("z_min_x"), F.col("z_max_x")) & y.between(F.col("z_min_y"), F.col("z_max_y")))
+        exact = odd | on_wall
     joined = with_venue(pts, scenarios).join(zg, (F.col("venue_id") == F.col("z_venue_id")) & in_box & exact)
     return joined.select("scenario_id", "zone_name", "zone_order", "minute",
                          F.floor(F.col("minute") / 60).cast("int").alias("hour"),
-                         "agent_id", *keep)
+                         "agent_id", *keep, *([on_wall.alias("on_wall")] if with_walls else []))
 
 
 def zone_edge_table(zones: DataFrame, k: int) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.operators.drift import feature_drift
 from zoneflow.plans.snapshot_jobs import labelled_feature_job
 from zoneflow.session import materialize
 from zoneflow.sources import feature_exports, tables
@@ -45,3 +46,8 @@ def training_table_refresh(spark: SparkSession, tables_dir: str, exports_dir: st
 
 def master_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_exports.master_label_mix(master_dataset_merge(spark, tables_dir))
+
+
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column, how far exported features have shifted from fresh ones."""
+    return feature_drift(master_dataset_merge(spark, tables_dir), materialize(labelled_feature_job(spark, tables_dir)))

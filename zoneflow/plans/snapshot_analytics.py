@@ -148,3 +148,34 @@ def venue_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weather_footfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = SnapshotInputs(spark, tables_dir)
     return insights.weather_footfall(_daily_summary(inp), inp.scenarios)
+
+
+def zone_hour_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    return insights.zone_hour_anomalies(labelled_features_from(inp), inp.scenarios)
+
+
+def egress_time_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    return movement.egress_time_estimate(inp.activity(), inp.frame(), movement.gate_distances(spark, inp.zones))
+
+
+def neighbor_spillover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    moves = movement.zone_transitions(spatial.zone_membership(inp.clean, inp.scenarios, inp.zones), inp.scenarios, inp.zones)
+    return movement.neighbor_spillover(moves, inp.activity(), inp.frame(), inp.zones)
+
+
+def visitor_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    return movement.visitor_journeys(spatial.ping_zone_tagging(inp.clean, inp.scenarios, inp.zones))
+
+
+def density_heatmap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return population.density_heatmap(SnapshotInputs(spark, tables_dir).clean)
+
+
+def boundary_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    members = spatial.zone_membership(inp.clean, inp.scenarios, inp.zones, with_walls=True)
+    return population.boundary_rule_impact(members, inp.frame())
