@@ -91,11 +91,11 @@ def test_packing_rejects_limits_that_hold_nothing(odd_documents):
 def test_sampled_pieces_decode_to_the_same_text_and_repeat_by_key(odd_documents):
     model = tokenizer_path(PIECE_MODEL)
     assert os.path.exists(model)
-    pieces = piece_sampling.sampled_pieces(F.col("text"), F.col("doc_id"), model)
-    rows = odd_documents.select("doc_id", "text", pieces.alias("pieces"))
+    rows = piece_sampling.sample_documents(odd_documents, "doc_id", model)
     first = rows.withColumn("back", piece_sampling.decoded_pieces(F.col("pieces"), model)).collect()
-    assert all(r.back == r.text for r in first)
-    again = rows.repartition(5, "text").collect()
+    assert Counter((r.doc_id, r.back) for r in first) == Counter((r.doc_id, r.text) for r in odd_documents.collect())
+    assert all(r.lossless for r in first)
+    again = piece_sampling.sample_documents(odd_documents.repartition(5, "text"), "doc_id", model).collect()
     assert Counter((r.doc_id, str(r.pieces)) for r in again) == Counter((r.doc_id, str(r.pieces)) for r in first)
 
 
@@ -115,9 +115,19 @@ def test_samples_follow_the_weights_of_whole_paths(spark):
                 yield from (((k, *more), logs[k] + w) for more, w in paths(rest[n:]))
 
     weights = {p: np.exp(w) for p, w in paths(" " + word)}
-    found = Counter(tuple(r.p) for r in spark.range(rows).select(
-        piece_sampling.sampled_pieces(F.lit(word), F.col("id"), model).alias("p")).collect())
+    found = Counter(tuple(r.pieces) for r in piece_sampling.sample_documents(
+        spark.range(rows).withColumn("text", F.lit(word)), "id", model).collect())
     assert set(found) <= set(weights)
     for path, weight in weights.items():
         share = weight / sum(weights.values())
         assert abs(found[path] / rows - share) < 5 * (share / rows) ** 0.5 + 1e-3
+
+
+def test_segmentations_that_lose_bytes_are_named():
+    """A lattice whose spelling of one piece is damaged for the test."""
+    lattice = piece_sampling.PieceLattice(tokenizer_path(PIECE_MODEL))
+    texts, seeds = ["the", None, "", "x the", "cat"], np.arange(5, dtype=np.uint64)
+    ids, sizes, lossless = piece_sampling.segmented(lattice, texts, seeds)
+    assert lossless.all() and sizes[1] == sizes[2] == 0
+    lattice.spelling[ids[-1]] = b"?"
+    assert piece_sampling.segmented(lattice, texts, seeds)[2].tolist()[-1] is False

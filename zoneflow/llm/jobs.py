@@ -106,11 +106,8 @@ def best_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One sampled segmentation of every document, and whether decoding it
     gives the document back."""
-    model = tokenizer_path(PIECE_MODEL)
-    documents = read_corpus(spark, tables_dir, "documents").select("doc_id", "text")
-    encoded = documents.withColumn("pieces", piece_sampling.sampled_pieces(F.col("text"), F.col("doc_id"), model))
-    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                          piece_sampling.decoded_pieces(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
+    found = piece_sampling.sample_documents(read_corpus(spark, tables_dir, "documents"), "doc_id", tokenizer_path(PIECE_MODEL))
+    return found.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
 
 
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,12 +8,14 @@ key and the place in the text alone, so a run can be repeated anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
@@ -27,7 +29,7 @@ BYTE_WEIGHT = -20.0
 # Characters of different words whose lattices a worker keeps: about 160 MB.
 KNOWN_CHARACTERS = 3_000_000
 # Characters whose words are segmented together.
-BATCH_CHARACTERS = 1_500_000
+BATCH_CHARACTERS = 500_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -177,8 +179,9 @@ class PieceLattice:
         split = [text.split(" ") for text in texts]
         words = set(chain.from_iterable(split))
         if new := words.difference(self.ends):
+            before = len(self.ends)
             self.learn(list(new))
-            if words.difference(self.ends):  # the tables were full and start anew
+            if len(self.ends) < before + len(new):  # the tables were full and start anew
                 self.forget(0, 0)
                 self.learn(list(words))
         lengths = np.array([len(words) for words in split])
@@ -220,34 +223,51 @@ def piece_lattice(path: str) -> PieceLattice:
     return PieceLattice(path)
 
 
-def sampled_pieces(text: Column, key: Column, model_path: str, seed: int = 0) -> Column:
-    """Piece ids of each whole text, one segmentation drawn at random.
-
-    The draw is fixed by ``key``, ``seed`` and the text.  Null texts give null,
-    empty ones no pieces; rows with equal or null keys draw alike.  Characters
-    without a piece are spelled in bytes.
+def slices(texts: pa.Array, most: int = BATCH_CHARACTERS) -> Iterator[slice]:
+    """Cuts ``texts`` into runs of about ``most`` bytes, one text at least."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False) + 1, dtype=np.int64)
+    cuts = [*(np.flatnonzero(np.diff(ends // most)) + 1).tolist(), len(texts)]
+    return (slice(a, b) for a, b in zip([0, *cuts], cuts))
+
+
+def segmented(lattice: PieceLattice, texts: list[str | None], seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Piece ids of all texts, how many each text has, and whether they spell it."""
+    rows = np.flatnonzero([bool(t) for t in texts])
+    sizes, lossless = np.zeros(len(texts), dtype=np.int64), np.ones(len(texts), dtype=bool)
+    if not len(rows):
+        return np.empty(0, np.int32), sizes, lossless
+    full = [texts[k] for k in rows]
+    ids, sizes[rows] = lattice.sample(full, seeds[rows])
+    spelled = list(map(lattice.spelling.__getitem__, ids.tolist()))
+    if b"".join(spelled) != "".join([" " + t for t in full]).encode():
+        ends = np.cumsum(sizes[rows]).tolist()
+        lossless[rows] = [b"".join(spelled[a:b]) == (" " + t).encode() for a, b, t in zip([0, *ends], ends, full)]
+    return ids, sizes, lossless
+
+
+def sample_documents(documents: DataFrame, key: str, model_path: str, seed: int = 0) -> DataFrame:
+    """One segmentation of every whole text of ``documents``, drawn at random.
+
+    Returns ``key``, ``pieces`` (ids) and ``lossless`` (whether they spell the
+    text), one row per input row.  The draw is fixed by the key, ``seed`` and the
+    text; rows with equal or null keys draw alike.  Null texts have null pieces,
+    empty ones none.  Characters without a piece are spelled in bytes.  A task
+    holds the pieces of about ``BATCH_CHARACTERS`` at a time.
     """
-    @arrow_udf("array<int>")
-    def encode(texts: pa.Array, seeds: pa.Array) -> pa.Array:
-        lattice, rows = piece_lattice(model_path), np.flatnonzero(np.array(
-            [bool(t.as_py()) for t in texts], dtype=bool))
-        sizes, ids, first = np.zeros(len(texts), dtype=np.int64), [], 0
-        seeds = seeds.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        while first < len(rows):
-            batch, characters, end = [], 0, first
-            while end < len(rows) and characters < BATCH_CHARACTERS:
-                batch.append(texts[int(rows[end])].as_py())
-                characters += len(batch[-1])
-                end += 1
-            part, counts = lattice.sample(batch, seeds[rows[first:end]])
-            ids.append(part)
-            sizes[rows[first:end]] = counts
-            first = end
-        offsets = pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32))
-        values = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
-        return pa.ListArray.from_arrays(offsets, values, mask=texts.is_null() if texts.null_count else None)
-
-    return encode(text, F.xxhash64(key, F.lit(seed)))
+    rows = documents.select(F.col(key).alias("key"), "text", F.xxhash64(key, F.lit(seed)).alias("seed"))
+
+    def sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lattice = piece_lattice(model_path)
+        for whole in batches:
+            for part in slices(whole["text"]):
+                batch = whole.slice(part.start, part.stop - part.start)
+                texts, seeds = batch["text"], batch["seed"].to_numpy().view(np.uint64)
+                ids, sizes, lossless = segmented(lattice, texts.to_pylist(), seeds)
+                pieces = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)), pa.array(ids),
+                                                  mask=texts.is_null() if texts.null_count else None)
+                yield pa.RecordBatch.from_arrays([batch["key"], pieces, pa.array(lossless)], [key, "pieces", "lossless"])
+
+    return rows.mapInArrow(sample, f"`{key}` {rows.schema['key'].dataType.simpleString()}, pieces array<int>, lossless boolean")
 
 
 def decoded_pieces(ids: Column, model_path: str) -> Column:
@@ -255,9 +275,9 @@ def decoded_pieces(ids: Column, model_path: str) -> Column:
     null."""
     @arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        spell, flat = piece_lattice(model_path).spelling.__getitem__, rows.flatten().to_numpy().tolist()
-        ends = np.cumsum(rows.value_lengths().fill_null(0).to_numpy()).tolist()
-        texts = [b"".join(map(spell, flat[a:b]))[1:].decode("utf-8", "replace") for a, b in zip([0, *ends], ends)]
-        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+        spell = piece_lattice(model_path).spelling.__getitem__
+        texts = [None if not row.is_valid else b"".join(map(spell, row.values.to_numpy().tolist()))[1:].decode("utf-8", "replace")
+                 for row in rows]
+        return pa.array(texts, pa.string())
 
     return decode(ids)
