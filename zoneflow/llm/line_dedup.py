@@ -177,37 +177,40 @@ def line_keys(documents: DataFrame, edits: int, shortest: int) -> DataFrame:
     of characters for segments.  Lines meet by a key that one of them has as its
     ``own``.
     """
+    plans: dict[int, list] = {}
+    digest = xxhash.xxh3_64_intdigest
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plans: dict[int, list] = {}
-        digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             lines = list({line for text in batch.column("text").to_pylist() if text for line in text.split("\n")
                           if len(line) >= shortest})
             if not lines:
                 continue
             lengths = np.array([len(line) for line in lines])
-            characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
-            marks = parity_marks(characters, lengths)
-            rows, own, counts = [], [], []
-            for line in lines:
-                plan = plans.get(len(line))
-                if plan is None:
-                    plan = plans[len(line)] = probes(len(line), edits, shortest)
-                rows.extend([digest(line[a:b], seed) for a, b, seed, _ in plan])
-                own.extend([mine for *_, mine in plan])
-                counts.append(len(plan))
-            hashes = np.array([line_hash(line) for line in lines], dtype=np.uint64)
-            yield table(np.array(rows, dtype=np.uint64), *(np.repeat(c, counts) for c in (hashes, marks, -lengths)), own)
             ends = np.cumsum(lengths)
             blocks = np.flatnonzero(np.diff(ends // BLOCK_CHARACTERS)) + 1
             for block in np.split(np.arange(len(lines)), blocks):
-                codes, sizes = word_hashes(characters[ends[block[0]] - lengths[block[0]]:ends[block[-1]]], lengths[block])
-                # A line may be an edit shorter than one that is just long enough.
-                long = sizes >= WORDS_PER_EDIT - 1
-                if long.any():
-                    found, owner, marks = word_keys(codes[np.repeat(long, sizes)], sizes[long])
-                    yield table(found, hashes[block][long][owner], marks[owner], sizes[long][owner],
-                                np.ones(len(found), dtype=bool))
+                yield from block_keys(lines[block[0]:block[-1] + 1], lengths[block])
+
+    def block_keys(lines: list[str], lengths: np.ndarray) -> Iterator[pa.RecordBatch]:
+        characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+        marks = parity_marks(characters, lengths)
+        rows, own, counts = [], [], []
+        for line in lines:
+            plan = plans.get(len(line))
+            if plan is None:
+                plan = plans[len(line)] = probes(len(line), edits, shortest)
+            rows.extend([digest(line[a:b], seed) for a, b, seed, _ in plan])
+            own.extend([mine for *_, mine in plan])
+            counts.append(len(plan))
+        hashes = np.array([line_hash(line) for line in lines], dtype=np.uint64)
+        yield table(np.array(rows, dtype=np.uint64), *(np.repeat(c, counts) for c in (hashes, marks, -lengths)), own)
+        codes, sizes = word_hashes(characters, lengths)
+        # A line may be an edit shorter than one that is just long enough.
+        long = sizes >= WORDS_PER_EDIT - 1
+        if long.any():
+            found, owner, marks = word_keys(codes[np.repeat(long, sizes)], sizes[long])
+            yield table(found, hashes[long][owner], marks[owner], sizes[long][owner], np.ones(len(found), dtype=bool))
 
     def table(key, line, marks, size, own) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
