@@ -15,7 +15,7 @@ from zoneflow.llm import (bit_sliced_search, cross_polytope, line_dedup, packing
                           secrets, simhash, token_alignment, token_counts, toxicity)
 from zoneflow.llm.labelled import fold_of, labelled_sample
 from zoneflow.llm.tables import read_corpus
-from zoneflow.session import fresh_shared_dir
+from zoneflow.session import shared_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -46,9 +46,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds one
-    context window.  Counts go to a cache folder of this run."""
+    context window.  Counts stay in one folder below the shared one, where later
+    runs find them."""
     counts = token_counts.count_tokens(read_corpus(spark, tables_dir, "documents"), "doc_id",
-                                       tokenizer_path(), fresh_shared_dir(spark, "token-counts"))
+                                       tokenizer_path(), f"{shared_dir(spark)}/token-counts")
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 

@@ -344,17 +344,17 @@ def repeated_lines(documents: DataFrame, key: str, edits: int = MAX_EDITS, short
 
 
 def without_repeated_lines(documents: DataFrame, key: str, edits: int = MAX_EDITS,
-                           shortest: int = MIN_CHARACTERS) -> DataFrame:
-    """``documents`` with repeated lines cut from ``text``, and ``repeats``, the
-    number of lines cut (in place of any column of that name).  All rows and
+                           shortest: int = MIN_CHARACTERS, counted: str = "repeats") -> DataFrame:
+    """``documents`` with repeated lines cut from ``text``, and the number of
+    lines cut as ``counted`` (in place of any column of that name).  All rows and
     other columns stay."""
     found = materialize(repeated_lines(documents, key, edits, shortest)).select(F.col(key).alias("key"), "repeats")
     # Rows hold as many numbers as their documents have repeats, so both count.
     numbers = found.agg(F.sum(F.size("repeats") + 1)).first()[0] or 0
     found = F.broadcast(found) if numbers <= BROADCAST_NUMBERS else found
     rows = documents.select(F.struct("*").alias("document"))
-    old = {c: F.col("document").getField(c) for c in documents.columns if c != "repeats"}
+    old = {c: F.col("document").getField(c) for c in documents.columns if c != counted}
     left = F.array_join(F.filter(F.split(old["text"], "\n"), lambda line, k: ~F.array_contains("repeats", k)), "\n")
     new = old | {"text": F.when(F.col("repeats").isNull(), old["text"]).otherwise(left)}
     return (rows.join(found, old[key].eqNullSafe(F.col("key")), "left")
-            .select(*(value.alias(c) for c, value in new.items()), F.coalesce(F.size("repeats"), F.lit(0)).alias("repeats")))
+            .select(*(value.alias(c) for c, value in new.items()), F.coalesce(F.size("repeats"), F.lit(0)).alias(counted)))

@@ -93,16 +93,20 @@ class QualityModel:
 
 def isotonic(scores: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Non-decreasing fit of ``targets`` over ``scores``: pools of neighbours
-    that would fall are averaged.  Returns the pools' mean scores and values."""
+    that would fall are averaged.  Returns the pools' mean scores and values.
+    One good and one poor document, half each, are added to every pool, which
+    keeps values off 0 and 1."""
+    def value(pool: list[float]) -> float:
+        return (pool[1] + 0.5) / (pool[2] + 1)
+
     order = np.argsort(scores, kind="stable")
     pools: list[list[float]] = []
     for s, t in zip(scores[order].tolist(), targets[order].tolist()):
         pools.append([s, t, 1.0])
-        while len(pools) > 1 and pools[-2][1] / pools[-2][2] >= pools[-1][1] / pools[-1][2]:
+        while len(pools) > 1 and value(pools[-2]) >= value(pools[-1]):
             last = pools.pop()
             pools[-1] = [a + b for a, b in zip(pools[-1], last)]
-    # One good and one poor document more in each pool keep scores off 0 and 1.
-    return (np.array([s / n for s, _, n in pools]), np.array([(t + 0.5) / (n + 1) for _, t, n in pools]))
+    return np.array([s / n for s, _, n in pools]), np.array([value(pool) for pool in pools])
 
 
 def normal_equations(measured: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:

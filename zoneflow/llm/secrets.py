@@ -69,7 +69,7 @@ def owner_counts(found: DataFrame) -> DataFrame:
     """Distinct owners and repositories of each candidate digest of ``found``
     (columns digest, owner, repository)."""
     by_owner = found.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("repositories"))
-    return by_owner.groupBy("digest").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    return by_owner.groupBy("digest").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
 
 
 def judged_spans(scanned: DataFrame) -> DataFrame:

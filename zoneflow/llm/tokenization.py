@@ -84,8 +84,10 @@ class TextEncoder:
         """Ids of a text without blanks.  One run of Latin letters needs only
         lower case and the vocabulary's merges; anything else takes every
         step of the library."""
-        if word.isalpha() and max(word) < LATIN_END and DOTTED_CAPITAL_I not in word:
-            word = word.lower()
+        small = word.lower()
+        # Some of these letters have their lower-case form far outside the range.
+        if word.isalpha() and max(word) < LATIN_END and max(small) < LATIN_END and DOTTED_CAPITAL_I not in word:
+            word = small
             if not word.isascii():
                 word = word.translate(self.spelling)
             ids = [token.id for token in self.model.tokenize(word)]
