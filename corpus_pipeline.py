@@ -26,9 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut lines that repeat earlier ones; drop documents that held nothing else."""
-    found = line_dedup.without_repeated_lines(docs, "doc_id")
-    kept = found.filter((F.col("repeats") == 0) | F.col("text").rlike(line_dedup.NOT_BLANK))
-    return with_length(kept, F.col("repeats") > 0).select(docs.columns)
+    counted = "_".join(["cut", *docs.columns])  # no column of the table
+    found = line_dedup.without_repeated_lines(docs, "doc_id", counted=counted)
+    kept = found.filter((F.col(counted) == 0) | F.col("text").rlike(line_dedup.NOT_BLANK))
+    return with_length(kept, F.col(counted) > 0).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
