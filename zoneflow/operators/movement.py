@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zoneflow.operators.population import GATE_ORDERS
@@ -87,6 +87,21 @@ def gate_reachability(spark: SparkSession, zones: DataFrame) -> DataFrame:
                     F.col("g.gate").alias("nearest_gate")))
 
 
+def gates_of_zones(distances: DataFrame) -> DataFrame:
+    """Per zone, the few gates that it can reach and the hops to each."""
+    return broadcast_if_small(distances.groupBy("venue_id", "zone_name").agg(
+        F.collect_list(F.struct("hops", "gate")).alias("gates")))
+
+
+def open_gate_hops(hour: Column) -> Column:
+    """Fewest hops to a gate that the scenario leaves open at ``hour``, null if
+    there is none; reads ``gates``, ``exit_blocked_h`` and ``exit_blocked_z``."""
+    closing = F.coalesce(F.col("exit_blocked_h") <= hour, F.lit(False))
+    none = F.array().cast("array<string>")
+    closed = F.when(closing, F.coalesce("exit_blocked_z", none)).otherwise(none)
+    return F.array_min(F.transform(F.filter("gates", lambda g: ~F.array_contains(closed, g["gate"])), lambda g: g["hops"]))
+
+
 def egress_time_estimate(activity: DataFrame, frame: DataFrame, distances: DataFrame,
                          seconds_per_hop: int = 60) -> DataFrame:
     """Walking time from each zone to the nearest open gate, weighted by headcount.
@@ -96,19 +111,12 @@ def egress_time_estimate(activity: DataFrame, frame: DataFrame, distances: DataF
     Paths may lead through closed gates.  People who can reach no open gate
     count as stranded.
     """
-    gates = broadcast_if_small(distances.groupBy("venue_id", "zone_name").agg(
-        F.collect_list(F.struct("hops", "gate")).alias("gates")))
     hour = F.floor(F.col("minute") / 60).cast("int").alias("hour")
     people = activity.where("count > 0").groupBy("scenario_id", "zone_name", hour).agg(F.sum("count").alias("people"))
-    closing = F.coalesce(F.col("exit_blocked_h") <= F.col("hour"), F.lit(False))
-    closed = F.when(closing, F.coalesce("exit_blocked_z", F.array().cast("array<string>"))).otherwise(
-        F.array().cast("array<string>"))
-    open_hops = F.array_min(F.transform(F.filter("gates", lambda g: ~F.array_contains(F.col("closed"), g["gate"])),
-                                        lambda g: g["hops"]))
     seconds = F.col("seconds")
     timed = (frame.select("scenario_id", "venue_id", "zone_name", "exit_blocked_h", "exit_blocked_z")
-             .join(people, ["scenario_id", "zone_name"], "left").join(gates, ["venue_id", "zone_name"], "left")
-             .withColumn("closed", closed).withColumn("seconds", (open_hops * seconds_per_hop).cast("int")))
+             .join(people, ["scenario_id", "zone_name"], "left").join(gates_of_zones(distances), ["venue_id", "zone_name"], "left")
+             .withColumn("seconds", (open_gate_hops(F.col("hour")) * seconds_per_hop).cast("int")))
     moving = F.sum(F.when(seconds.isNotNull(), F.col("people")))
     return timed.groupBy("scenario_id", "zone_name").agg(
         F.coalesce(F.sum("people"), F.lit(0)).cast("long").alias("person_minutes"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zoneflow.operators import audit
 from zoneflow.operators.drift import feature_drift
 from zoneflow.plans.snapshot_jobs import labelled_feature_job
 from zoneflow.session import materialize
@@ -51,3 +52,14 @@ def master_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per column, how far exported features have shifted from fresh ones."""
     return feature_drift(master_dataset_merge(spark, tables_dir), materialize(labelled_feature_job(spark, tables_dir)))
+
+
+def training_table_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per exported file and check, how many rows of the merged training table
+    contradict themselves or each other; with ``out_dir`` the failing rows are
+    written with the names of the checks they fail."""
+    exports = tables.feature_exports(spark, tables_dir)
+    audited = audit.audited_rows(materialize(feature_exports.merge_feature_exports(exports)))
+    if out_dir is not None:
+        write_table(audit.failing_rows(audited), f"{out_dir}/failing_rows")
+    return audit.audit_report(audited, exports.select(F.col("file_name").alias("source_file")))

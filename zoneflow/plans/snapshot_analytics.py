@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zoneflow.operators import approx, dwell, insights, movement, population, quality, reports, snapshot, spatial
+from zoneflow.operators import (approx, dwell, insights, movement, population, quality, reports, revisions, routes, snapshot,
+                                spatial)
 from zoneflow.plans.snapshot_jobs import SnapshotInputs, labelled_features_from
 from zoneflow.sources import tables
 
@@ -179,3 +180,18 @@ def boundary_rule_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = SnapshotInputs(spark, tables_dir)
     members = spatial.zone_membership(inp.clean, inp.scenarios, inp.zones, with_walls=True)
     return population.boundary_rule_impact(members, inp.frame())
+
+
+def evacuation_bottlenecks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    tagged = spatial.ping_zone_tagging(inp.clean, inp.scenarios, inp.zones)
+    return routes.evacuation_bottlenecks(tagged, inp.frame(), inp.zones, movement.gate_distances(spark, inp.zones))
+
+
+def frequent_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return routes.frequent_paths(visitor_journeys(spark, tables_dir), tables.scenarios(spark, tables_dir))
+
+
+def late_data_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    inp = SnapshotInputs(spark, tables_dir)
+    return revisions.late_data_revisions(tables.pings(spark, tables_dir), inp.scenarios, inp.zones, inp.frame())
