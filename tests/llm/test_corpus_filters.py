@@ -1,5 +1,6 @@
 """Secret scans, toxicity, quality and the corpus pipeline."""
 
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,50 @@ def test_how_an_insult_is_meant_matters():
     assert grammar.score("i will kill you") > grammar.score("i will not kill you") == grammar.score(None) == grammar.score("")
 
 
+def test_contractions_deny_and_short_or_unspaced_insults_match():
+    """Made-up clauses and insults."""
+    grammar = toxicity.ClauseGrammar({"idiot": 3.0, "git": 3.0, "笨蛋": 3.0})
+    for plain, denied in (("he is an idiot", "he isn't an idiot"), ("i will shoot you", "i don\u2019t want to shoot you")):
+        assert grammar.score(plain) > grammar.score(denied)
+    assert min(map(grammar.score, ("you git", "他真是个笨蛋啊"))) > grammar.score("digit 蛋笨") == grammar.score("")
+
+
+def meaning(symbols, place):
+    """What the symbol at ``place`` amounts to, by looking back over its clause."""
+    ends = [k for k in range(place) if symbols[k] == "end"]
+    clause = symbols[ends[-1] + 1 if ends else 0:place]
+
+    def near(symbol, back):
+        return symbol in back[-toxicity.REACH:]
+
+    if symbols[place] == "insult":
+        return ("quoted" if "report" in clause else "denied" if near("negation", clause)
+                else "aimed" if near("target", clause) else "plain")
+    if symbols[place] == "target":
+        for k in range(max(0, len(clause) - toxicity.REACH), len(clause)):
+            if clause[k] == "threat" and "report" not in clause[:k] and not near("negation", clause[:k]):
+                return "threatened"
+    return "other"
+
+
+def test_composed_transducer_reads_clauses_as_defined():
+    draw = random.Random(5)
+    for _ in range(3000):
+        symbols = draw.choices(toxicity.SYMBOLS[:7], weights=[6, 1, 2, 2, 2, 1, 1], k=draw.randint(1, 14))
+        one_by_one = symbols
+        for step in toxicity.GRAMMAR:
+            state, written = 0, []
+            for symbol in one_by_one:
+                state, out = step[state, symbol]
+                written.append(out)
+            one_by_one = written
+        state, composed = 0, []
+        for symbol in symbols:
+            state, out = toxicity.CLAUSE[state, symbol]
+            composed.append(out)
+        assert composed == one_by_one == [meaning(symbols, k) for k in range(len(symbols))]
+
+
 @pytest.mark.parametrize("job, target, least", [(jobs.document_toxicity, "toxic", 0.9), (jobs.document_quality, "quality", 0.8)])
 def test_held_out_labels_are_predicted(spark, sf1, job, target, least):
     labels = spark.read.parquet(f"{sf1}/labels.parquet").filter(F.col(target).isNotNull())

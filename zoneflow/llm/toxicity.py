@@ -1,10 +1,12 @@
 """Toxicity scores from a weighted grammar of clauses.
 
-Two transducers are composed.  The first turns words into weighted symbols:
-insults, threats, targets, negations and verbs of reported speech.  The second
-reads the symbols of a clause and tells how an insult or threat is meant: at
-someone, denied, or quoted.  A document's score weighs its matched clauses, not
-its isolated words.  Insults of any language are learned as word beginnings.
+Words become symbols: insults (with a weight), threats, targets, negations and
+verbs of reported speech.  Five small transducers rewrite the symbols one after
+another: reported speech quotes what follows, a negation denies it, a target has
+the next insult aimed at it, a threat needs someone to threaten, and the last one
+names what is left of the insults.  Composed into one table they read a text in a
+single pass.  A document's score weighs its matched clauses, not its isolated
+words.  Insults of any language are learned as word beginnings.
 """
 
 from __future__ import annotations
@@ -12,8 +14,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +27,14 @@ from pyspark.sql.functions import arrow_udf
 # Labelled documents used for fitting, at most.
 MAX_LABELLED = 20_000
 REJECT_SCORE = 0.3
-# Word beginnings considered as insults have this many letters.
+# Word beginnings considered as insults have this many letters; shorter words count whole.
 STEM_LETTERS = range(4, 12)
 MAX_STEMS = 2_000
 # Toxic documents hold an insult at least this many times as often as others.
 MIN_RATIO = 8.0
 
 INSULTS = {"idiot", "moron", "imbecile", "scum", "bastard", "asshole", "loser", "pathetic", "worthless", "disgusting"}
-THREATS = {"kill", "murder", "strangle", "stab"}
+THREATS = {"kill", "murder", "strangle", "stab", "shoot", "slaughter", "behead", "drown", "töten", "tuer", "matar"}
 # Weight of a threat, that of a strong insult.
 THREAT_WEIGHT = 5.0
 TARGETS = {"you", "your", "youre", "he", "she", "him", "her", "they", "them", "these", "those", "this", "that",
@@ -42,10 +45,76 @@ REPORTS = {"said", "says", "called", "calls", "wrote", "writes", "quoted", "quot
            "sagte", "nannte", "dit", "appelé", "dijo", "llamó"}
 # How many words a negation or a target reaches.
 REACH = 4
-READINGS = ["plain", "aimed", "denied", "quoted", "threat"]
+# What a matched clause can be, and all symbols that the transducers read or write.
+READINGS = ["plain", "aimed", "denied", "quoted", "threatened"]
+SYMBOLS = ["other", "end", "insult", "threat", "target", "negation", "report", *READINGS]
 
 WORD = re.compile(r"[^\W\d_]+")
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;:\n]")
+CONTRACTION = re.compile(r"n['\u2019]t\b|['\u2019]re\b")
+# Thai, kana and Chinese characters, written without spaces between words.
+UNSPACED = re.compile("[\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff]{2,}")
+
+# (state, symbol read) -> (next state, symbol written); the first state is 0.
+Transducer = dict[tuple[int, str], tuple[int, str]]
+
+
+def transducer(states: int, arc: Callable[[int, str], tuple[int, str]]) -> Transducer:
+    return {(state, symbol): arc(state, symbol) for state in range(states) for symbol in SYMBOLS}
+
+
+def within_reach(trigger: str, rewrite: dict[str, str]) -> Transducer:
+    """Rewrites symbols up to ``REACH`` words after ``trigger`` in its clause; the
+    state counts the words left."""
+    def arc(left: int, symbol: str) -> tuple[int, str]:
+        after = REACH if symbol == trigger else 0 if symbol == "end" else max(left - 1, 0)
+        return after, rewrite.get(symbol, symbol) if left else symbol
+
+    return transducer(REACH + 1, arc)
+
+
+def reported_speech() -> Transducer:
+    """Quotes insults after a verb of speech up to the clause's end; quoted
+    threats threaten no one."""
+    said = {"insult": "quoted", "threat": "other"}
+    return transducer(2, lambda quoting, symbol: (int(symbol == "report" or (quoting and symbol != "end")),
+                                                  said.get(symbol, symbol) if quoting else symbol))
+
+
+def compose(first: Transducer, second: Transducer) -> Transducer:
+    """One transducer that does what ``second`` does with the output of ``first``."""
+    numbers, pairs, arcs = {(0, 0): 0}, [(0, 0)], {}
+    for pair in pairs:
+        for symbol in SYMBOLS:
+            ahead, between = first[pair[0], symbol]
+            behind, written = second[pair[1], between]
+            if (ahead, behind) not in numbers:
+                numbers[ahead, behind] = len(numbers)
+                pairs.append((ahead, behind))
+            arcs[numbers[pair], symbol] = numbers[ahead, behind], written
+    return arcs
+
+
+GRAMMAR = [reported_speech(),
+           within_reach("negation", {"insult": "denied", "threat": "other"}),
+           within_reach("target", {"insult": "aimed"}),
+           within_reach("threat", {"target": "threatened"}),
+           transducer(1, lambda _, symbol: (0, "plain" if symbol == "insult" else symbol if symbol in READINGS else "other"))]
+CLAUSE = reduce(compose, GRAMMAR)
+KNOWN = {word: symbol for symbol, words in [("threat", THREATS), ("report", REPORTS), ("negation", NEGATIONS), ("target", TARGETS)]
+         for word in words} | dict.fromkeys(".!?;:\n", "end")
+
+
+def spaced(text: str) -> str:
+    """``text`` in lower case with contractions written out; scripts without
+    spaces become pairs of neighbouring characters."""
+    text = CONTRACTION.sub(lambda m: " not" if m[0][0] == "n" else " are", text.lower())
+    return UNSPACED.sub(lambda m: f" {' '.join(map(str.__add__, m[0], m[0][1:]))} ", text)
+
+
+def beginnings(word: str) -> list[str]:
+    """Beginnings of ``word`` that may be an insult's stem; a short word is its own."""
+    return [word[:n] for n in STEM_LETTERS if n <= len(word)] or [word]
 
 
 @dataclass
@@ -58,39 +127,21 @@ class ClauseGrammar:
 
     def insult(self, word: str) -> float:
         """Weight of ``word`` as an insult, 0 if it is none."""
-        return max(self.stems.get(word[:n], 0.0) for n in STEM_LETTERS)
+        return max(self.stems.get(stem, 0.0) for stem in beginnings(word))
 
     def readings(self, text: str) -> list[float]:
-        """Summed weights of the document's matched clauses by reading."""
-        text = text.lower()
+        """Summed weights of the document's matched clauses by reading (in the order of ``READINGS``)."""
+        text = spaced(text)
         words = set(WORD.findall(text))
         weighted = {w: weight for w in words if (weight := self.insult(w))}
-        threats = words & THREATS
-        sums = [0.0] * len(READINGS)
-        if not weighted and not threats:
-            return sums
-        negated = aimed = threat = -REACH - 1
-        quoted, place, last = False, 0, None
-        for token in TOKEN.findall(text):
-            place += 1
-            if not token[0].isalpha():
-                negated = aimed = threat = place - REACH - 1
-                quoted, last = False, None
-            elif token in weighted:
-                reading = 3 if quoted else 2 if place - negated <= REACH else 1 if place - aimed <= REACH else 0
-                sums[reading] += weighted[token]
-                last = place
-            elif token in TARGETS:
-                aimed = place
-                if place - threat <= REACH and not quoted and place - negated > REACH:
-                    sums[4] += THREAT_WEIGHT
-            elif token in NEGATIONS:
-                negated = place
-            elif token in REPORTS:
-                quoted = True
-            elif token in threats:
-                threat = place
-        return sums
+        sums = dict.fromkeys(READINGS, 0.0)
+        if weighted or words & THREATS:
+            state, symbols = 0, KNOWN | dict.fromkeys(weighted, "insult")
+            for token in TOKEN.findall(text):
+                state, found = CLAUSE[state, symbols.get(token, "other")]
+                if found != "other":
+                    sums[found] += weighted.get(token, THREAT_WEIGHT)
+        return list(sums.values())
 
     def score(self, text: str | None) -> float:
         """Probability that ``text`` is toxic; null and empty texts get the
@@ -107,8 +158,8 @@ def stem_counts(sample: DataFrame) -> DataFrame:
     def stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, target in zip(batch.column("text"), batch.column("target")):
-                words = set(WORD.findall(text.as_py().lower()))
-                found = Counter(w[:n] for w in words for n in STEM_LETTERS if n <= len(w))
+                words = set(WORD.findall(spaced(text.as_py())))
+                found = Counter(stem for w in words for stem in beginnings(w))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(found), pa.string()), pa.array([target.as_py()] * len(found), pa.int32()),
                      pa.array([int(count > 1) for count in found.values()], pa.int32())],
@@ -171,8 +222,8 @@ def varied_stems(sample: DataFrame, stems: dict[str, float], least: float) -> di
         for batch in batches:
             found = set()
             for text in batch.column("text"):
-                words = WORD.findall(text.as_py().lower())
-                known = {w: [w[:n] for n in STEM_LETTERS if w[:n] in stems] for w in set(words) if lexicon.insult(w)}
+                words = WORD.findall(spaced(text.as_py()))
+                known = {w: [stem for stem in beginnings(w) if stem in stems] for w in set(words) if lexicon.insult(w)}
                 found.update((stem, before, w) for before, w in zip(["", *words], words) if w in known for stem in known[w])
             yield pa.RecordBatch.from_arrays([pa.array([use[k] for use in found], pa.string()) for k in range(3)],
                                              names=["stem", "before", "word"])
