@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Curves are fitted on the executors; ship the functions by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WIDTHS = (0.5, 1.0, 2.0)
 PEAKS = 3
 CURVE = ("scenario_id string, term int, from_hour int, to_hour int, height double, peak double, width double, "

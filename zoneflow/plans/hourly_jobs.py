@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zoneflow.functions.text import slug
-from zoneflow.operators import hourly, planning
+from zoneflow.operators import calibration, hourly, planning
 from zoneflow.operators.selection import canonical_order, choose_files
 from zoneflow.session import materialize
 from zoneflow.sources import scenario_docs, tables
-from zoneflow.sources.folders import files_below, whole_texts
+from zoneflow.sources.folders import files_below, whole_texts, write_texts
 from zoneflow.sources.sinks import write_per_scenario_csv, write_table
 
 
@@ -143,3 +143,20 @@ def footfall_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 def profile_mix_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     inp = HourlyInputs(spark, tables_dir)
     return planning.profile_mix_check(inp.trajectories, inp.valid)
+
+
+def scenario_calibration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each scenario document's parameters before and after recalibration from
+    its observed crowd.  With ``out_dir`` the new documents are written to its
+    folder ``scenarios`` as ``<scenario_id>.yaml``, and read back as a check."""
+    found = calibration.calibrated_documents(tables.scenario_docs(spark, tables_dir), tables.trajectories(spark, tables_dir))
+    if out_dir is not None:
+        found, folder = materialize(found), f"{out_dir}/scenarios"
+        names = F.concat("scenario_id", F.lit(".yaml"))
+        write_texts(found.select(names.alias("name"), "body"), folder)
+        written = whole_texts(spark, files_below(spark, folder, "*.yaml")).withColumn("doc_id", F.xxhash64("path"))
+        loaded = scenario_docs.valid_scenarios(scenario_docs.parse_documents(written))
+        lost = found.join(loaded, "scenario_id", "left_anti").select("scenario_id").first()
+        if lost:
+            raise ValueError(f"recalibrated scenario {lost.scenario_id} does not load")
+    return found.select("doc_id", F.inline("changes"))
