@@ -142,6 +142,31 @@ def test_long_lines_may_differ_in_a_share_of_their_words(documents):
     assert 20 < sum(r.repeats for r in found) < 130
 
 
+def test_a_few_changed_characters_are_found_in_lines_of_any_length(documents):
+    """Edits that join, split, add and remove words, around the lengths at which keys change."""
+    rng, texts = random.Random(7), []
+    for size in [*range(16, 66), 90]:
+        line = " ".join(rng.choice(["ab", "\u6f22", "word"]) + str(rng.randrange(10 ** 6)) for _ in range(size))
+        other = line
+        for _ in range(2):
+            k = rng.choice([m.start() for m in re.finditer("[ \u6f22]", other)])
+            other = other[:k] + rng.choice(["", "x", "\u5b57", " "]) + other[k + 1:]
+        texts += [line, other]
+    found = {r.doc_id: r.repeats for r in line_dedup.without_repeated_lines(documents(texts), "doc_id").collect()}
+    assert found == {k: int(k % 2 == 0) for k in found} and len(found) == len(texts)
+
+
+def test_keys_are_exchanged_in_little_room(documents):
+    """Per line of 80 words some 12 keys of 12 bytes, and rows only for keys of different lines."""
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(80)) for _ in range(200)]
+    near = texts[0].replace(" ", " x", 1)
+    packed = line_dedup.line_keys(documents([*texts, texts[1], near]), 2, 20)
+    assert sum(len(r["keys"]) + len(r["lines"]) for r in packed.collect()) < 202 * 200
+    lines = {r.line % 2 ** 64 for r in line_dedup.keys_of_several_lines(packed).collect()}
+    assert lines == {line_dedup.line_hash(texts[0]), line_dedup.line_hash(near)}
+
+
 def test_words_are_hashed_as_they_are_split():
     lines = ["\u6f22\u5b57 and\u3042 na\u00efve", " \u3000 ", "and  na\u00efve\u3000\u5b57\u00a0", "x", "and"]
     split = [["\u6f22", "\u5b57", "and", "\u3042", "na\u00efve"], [], ["and", "na\u00efve", "\u5b57"], ["x"], ["and"]]
