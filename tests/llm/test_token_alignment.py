@@ -12,7 +12,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 from zoneflow.llm import jobs
-from zoneflow.llm.token_alignment import align_documents, byte_of_letter
+from zoneflow.llm.token_alignment import Aligner, align_documents, byte_of_letter
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +90,24 @@ def test_digest_columns(spark, plain):
              for r in jobs.aligned_tokens(spark, folder).collect()}
     assert found == {r.doc_id: (*p[:5], p[5] and hashlib.sha256(p[5].encode()).hexdigest())
                      for r, p in zip(rows, plain([r.text or "" for r in rows]))}
+
+
+def test_words_are_tokenized_by_the_line(paths, monkeypatch):
+    """Few parts reach the library, and a word that it changes costs only its own line a second look."""
+    tool, sizes = Aligner(*paths), []
+    words = [*(f"word{k}" for k in range(1_000)), "end\n"]
+    words[450] = "▁"
+    alone = [tool.align([w]) for w in words]
+
+    class Counting:
+        def encode(self, parts, **options):
+            sizes.append(len(parts))
+            return model.encode(parts, **options)
+
+    model = tool.b
+    monkeypatch.setattr(tool, "b", Counting())
+    together = tool.align(words)
+    assert sum(sizes) < 120
+    assert together.unequal.tolist() == [a.unequal[0] for a in alone] and together.unequal.sum() == 1
+    assert together.groups.tolist() == [a.groups[0] for a in alone]
+    assert together.links.tolist() == [link for a in alone for link in a.links]
